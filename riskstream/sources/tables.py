@@ -29,10 +29,11 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     micro-batches. The file source needs a folder, so the table's file name
     becomes a glob filter on it.
     """
+    glob = f"{name}*.parquet"
     if schema is None:
-        schema = read_table(spark, base_dir, name).schema
+        schema = spark.read.option("pathGlobFilter", glob).parquet(base_dir).schema
     reader = (spark.readStream.format("parquet").schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+              .option("pathGlobFilter", glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(base_dir)
