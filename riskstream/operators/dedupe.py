@@ -114,8 +114,10 @@ def upsert_scored(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge newly scored rows into a stored scored table, keyed by transaction id.
 
     Per non-null id the row with the greatest ``ingest_ts`` survives, a new row
-    winning a tie. Rows with a null id on either side are kept as they are.
-    Merging the same updates again gives the same table.
+    winning a tie. Rows with a null id cannot be matched by key: the target's
+    are kept, and an update's are added unless the target already holds that
+    exact row (multiset difference), so merging the same updates again gives
+    the same table.
     """
     old = target.select(*SCORED_COLUMNS).withColumn("_new", F.lit(0))
     new = updates.select(*SCORED_COLUMNS).withColumn("_new", F.lit(1))
@@ -123,4 +125,6 @@ def upsert_scored(target: DataFrame, updates: DataFrame) -> DataFrame:
     carry = [c for c in SCORED_COLUMNS if c not in ("transaction_id", "ingest_ts")]
     merged = _first_by(both.where(F.col("transaction_id").isNotNull()), "transaction_id",
                        ["ingest_ts", "_new"], carry, use_max=True).select(*SCORED_COLUMNS)
-    return merged.unionByName(both.where(F.col("transaction_id").isNull()).select(*SCORED_COLUMNS))
+    old_nulls = target.select(*SCORED_COLUMNS).where(F.col("transaction_id").isNull())
+    new_nulls = updates.select(*SCORED_COLUMNS).where(F.col("transaction_id").isNull())
+    return merged.unionByName(old_nulls).unionByName(new_nulls.exceptAll(old_nulls))
