@@ -34,16 +34,15 @@ def parse_iso_timestamp(text: Column | str) -> Column:
     """ISO-8601 text to a timestamp; null for any other text.
 
     No zone means UTC and a date alone means midnight UTC. Impossible dates
-    give null instead of failing the job.
+    give null instead of failing the job. The pattern is matched once per
+    row: one replacement emits all its groups, which are then reassembled
+    into a canonical text with explicit seconds and zone.
     """
     s = _col(text)
-    p = ISO_TIMESTAMP_PATTERN
-    ok = s.rlike(p)
-    date = F.regexp_extract(s, p, 1)
-    hm = F.regexp_extract(s, p, 2)
-    sec = F.regexp_extract(s, p, 3)
-    frac = F.regexp_extract(s, p, 4)
-    zone = F.regexp_extract(s, p, 5)
+    sep = "\u0001"
+    groups = F.split(F.regexp_replace(s, ISO_TIMESTAMP_PATTERN, sep.join(f"${i}" for i in range(1, 6))),
+                     sep)
+    date, hm, sec, frac, zone = (groups.getItem(i) for i in range(5))
     canonical = F.concat(
         date, F.lit("T"),
         F.when(hm == "", F.lit("00:00")).otherwise(hm),
@@ -51,7 +50,8 @@ def parse_iso_timestamp(text: Column | str) -> Column:
         frac,
         F.when(zone == "", F.lit("Z")).otherwise(zone),
     )
-    return F.when(ok, F.try_to_timestamp(canonical))
+    matched = (F.size(groups) == 5) & ~s.contains(sep)
+    return F.when(matched, F.try_to_timestamp(canonical))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -16,7 +16,7 @@ from . import REPORT_CLOCK
 
 
 def raw_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, TX_MESSAGES)
+    return read_table(spark, base_dir, TX_MESSAGES, spread=True)
 
 
 def parsed_records(spark: SparkSession, base_dir: str, keep: list[str] | None = None) -> DataFrame:

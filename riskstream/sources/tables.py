@@ -17,9 +17,21 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A stored table ``<base_dir>/<name>.parquet`` as a batch DataFrame."""
-    return spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A stored table ``<base_dir>/<name>.parquet`` as a batch DataFrame.
+
+    ``spread`` is for inputs whose per-row work is heavy (JSON parsing): when
+    the files give fewer scan splits than the session's parallelism (one
+    large row group, a few unsplittable files), rows are spread round-robin
+    so every core works. Inputs with enough splits are left alone, so on a
+    large table this adds no shuffle.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
