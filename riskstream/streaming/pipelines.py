@@ -103,12 +103,20 @@ def start_alert_sink(scored: DataFrame, paths: RunPaths, threshold: float = 1.0,
     return with_trigger(writer.queryName(f"alerts_{paths.run_id or 'main'}"), trigger).start()
 
 
-def start_console_preview(df: DataFrame, rows: int = 5, trigger: str | None = AVAILABLE_NOW,
-                          name: str = "preview") -> StreamingQuery:
-    """Print up to ``rows`` untruncated rows of each micro-batch. No checkpoint
-    is named, so a preview never resumes and never blocks a restart."""
-    writer = (df.writeStream.format("console").option("numRows", str(rows))
-              .option("truncate", "false").queryName(name))
+def start_console_preview(df: DataFrame, checkpoint: str, rows: int = 5,
+                          trigger: str | None = AVAILABLE_NOW, name: str = "preview") -> StreamingQuery:
+    """Print up to ``rows`` untruncated rows of each micro-batch.
+
+    Spark's console sink ships every row of a batch to the driver before
+    printing a few; here each batch is only asked for its first rows, so the
+    preview costs a few rows whatever the batch size.
+    """
+    def show_batch(batch: DataFrame, batch_id: int) -> None:
+        print(f"-- {name}: batch {batch_id}")
+        batch.show(rows, truncate=False)
+
+    writer = (df.writeStream.foreachBatch(show_batch).option("checkpointLocation", checkpoint)
+              .queryName(name))
     return with_trigger(writer, trigger).start()
 
 
@@ -120,7 +128,8 @@ def score_to_parquet(spark: SparkSession, source: KafkaTopic | LandedTopic, path
     scored = scored_stream(read_topic_stream(spark, source), rules, now)
     queries = [start_scored_sink(scored, paths, trigger)]
     if preview:
-        queries.append(start_console_preview(scored, trigger=trigger, name=f"preview_scored_{paths.run_id or 'main'}"))
+        queries.append(start_console_preview(scored, paths.checkpoint("preview"), trigger=trigger,
+                                             name=f"preview_scored_{paths.run_id or 'main'}"))
     return run_queries(spark, queries, run_seconds)
 
 
@@ -138,7 +147,7 @@ def score_and_alert(spark: SparkSession, source: KafkaTopic | LandedTopic, paths
         queries.append(start_alert_sink(scored, paths, threshold, alerts_kafka, trigger))
         if preview:
             alerts = al.select_alerts(scored, threshold)
-            queries.append(start_console_preview(alerts, trigger=trigger,
+            queries.append(start_console_preview(alerts, paths.checkpoint("preview"), trigger=trigger,
                                                  name=f"preview_alerts_{paths.run_id or 'main'}"))
     except BaseException:
         for q in queries:
