@@ -51,12 +51,17 @@ def kept_transactions(parsed: DataFrame, columns: list[str] | None = None) -> Da
     return first.select("transaction_id", *carry)
 
 
-def latest_scored_rows(scored: DataFrame) -> DataFrame:
-    """One stored row per non-null transaction id: the one with the latest ingest_ts."""
-    carry = [c for c in SCORED_COLUMNS if c not in ("transaction_id", "ingest_ts")]
+def latest_scored_rows(scored: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One stored row per non-null transaction id: the one with the latest ingest_ts.
+
+    ``columns`` limits the carried columns (default: all stored columns); a
+    report that needs three columns then reads only those from storage.
+    """
+    wanted = columns or SCORED_COLUMNS
+    carry = [c for c in wanted if c not in ("transaction_id", "ingest_ts")]
     latest = _first_by(scored.where(F.col("transaction_id").isNotNull()), "transaction_id",
                        ["ingest_ts"], carry, use_max=True)
-    return latest.select(*SCORED_COLUMNS)
+    return latest.select(*[c for c in SCORED_COLUMNS if c in wanted or c in ("transaction_id", "ingest_ts")])
 
 
 _ALERT_KEYS = T.StructType([T.StructField("transaction_id", T.StringType()),

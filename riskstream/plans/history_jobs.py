@@ -25,9 +25,9 @@ def stored(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, SCORED_ROWS)
 
 
-def latest_scored_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The latest stored row per transaction."""
-    return dd.latest_scored_rows(stored(spark, base_dir))
+def latest_scored_rows(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The latest stored row per transaction (optionally only some columns)."""
+    return dd.latest_scored_rows(stored(spark, base_dir), columns)
 
 
 def latest_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,14 +145,14 @@ def analyst_workload(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.when(F.col("valid") > 0, F.col("_fraud") / F.col("valid")).alias("fraud_share"))
 
 
-def labelled_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+def labelled_scores(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Latest stored rows joined to their settled verdicts (ids in both)."""
-    return latest_scored_rows(spark, base_dir).join(latest_verdicts(spark, base_dir), "transaction_id")
+    return latest_scored_rows(spark, base_dir, columns).join(latest_verdicts(spark, base_dir), "transaction_id")
 
 
 def verdict_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each labelled transaction's score, alert outcome, verdict and time to label."""
-    j = labelled_scores(spark, base_dir)
+    j = labelled_scores(spark, base_dir, ["score"])
     hours = (F.unix_micros("labelled_at") - F.unix_micros("ingest_ts")) / F.lit(float(MICROS_PER_HOUR))
     return j.select("transaction_id", "score", (F.col("score") >= 1.0).alias("alerted"),
                     "verdict", "labelled_at", hours.alias("hours_to_label"))
@@ -166,7 +166,7 @@ def rule_precision_by_threshold(spark: SparkSession, base_dir: str,
     so the labelled set is scanned once whatever the number of thresholds.
     """
     ts = thresholds or [round(0.5 + 0.1 * i, 1) for i in range(15)]
-    j = labelled_scores(spark, base_dir)
+    j = labelled_scores(spark, base_dir, ["score"])
     fraud = F.col("verdict") == "fraud"
     aggs = []
     for i, t in enumerate(ts):
@@ -189,7 +189,8 @@ def rule_precision_by_threshold(spark: SparkSession, base_dir: str,
 
 def merchant_risk_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per merchant: stored transactions, alerts, labelled cases, confirmed fraud share."""
-    j = latest_scored_rows(spark, base_dir).join(latest_verdicts(spark, base_dir), "transaction_id", "left")
+    j = latest_scored_rows(spark, base_dir, ["merchant", "score"]).join(
+        latest_verdicts(spark, base_dir), "transaction_id", "left")
     per = j.groupBy("merchant").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count(F.when(F.col("score") >= 1.0, True)).alias("alerts"),
@@ -200,7 +201,7 @@ def merchant_risk_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shared_device_fraud_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Devices with confirmed fraud and the other transactions still unlabelled on them."""
-    j = latest_scored_rows(spark, base_dir).where(F.col("device_id").isNotNull()).join(
+    j = latest_scored_rows(spark, base_dir, ["device_id", "user_id"]).where(F.col("device_id").isNotNull()).join(
         latest_verdicts(spark, base_dir), "transaction_id", "left")
     per = j.groupBy("device_id").agg(
         F.count(F.when(F.col("verdict") == "fraud", True)).alias("fraud_transactions"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +10,8 @@ from ..functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_time, sec
 from ..operators import behaviour as bh
 from ..operators import dedupe as dd
 from ..operators import messages as msg
+from ..operators import scoring as sc
 from ..schemas import KNOWN_CURRENCIES, TRANSACTION_COLUMNS
-from . import REPORT_CLOCK
 from .scoring_jobs import raw_records, scored_records
 
 _META = ["record_id", "kafka_ts", "kafka_partition", "kafka_offset"]
@@ -23,14 +21,15 @@ def parsed_with_meta(spark: SparkSession, base_dir: str) -> DataFrame:
     return msg.parse_records(raw_records(spark, base_dir), keep=_META)
 
 
-def kept(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One parsed record per transaction id: the earliest copy on the topic."""
-    return dd.kept_transactions(parsed_with_meta(spark, base_dir))
-
+def kept(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One parsed record per transaction id: the earliest copy on the topic.
 
-def kept_scored(spark: SparkSession, base_dir: str, now: datetime | str | None = REPORT_CLOCK) -> DataFrame:
-    from ..operators import scoring as sc
-    return sc.score(kept(spark, base_dir), now=now)
+    ``columns`` limits the carried fields, so JSON parsing and the shuffle
+    touch only what the report uses.
+    """
+    p = parsed_with_meta(spark, base_dir)
+    carry = None if columns is None else _META + [c for c in columns if c not in _META]
+    return dd.kept_transactions(p, carry)
 
 
 def not_nan(c: str):
@@ -134,7 +133,8 @@ def daily_alert_rate_by_merchant(spark: SparkSession, base_dir: str) -> DataFram
 
 def user_spend_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily spend per user and currency, no conversion."""
-    k = kept(spark, base_dir).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    k = kept(spark, base_dir, ["user_id", "ts", "currency", "amount"]).where(
+        F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     return k.groupBy("user_id", utc_date("ts").alias("day"), "currency").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("amount").alias("amount_sum"),
@@ -167,7 +167,7 @@ IPV4_PATTERN = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
 
 def ip_prefix_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activity per /24 prefix of well-formed IPv4 sender addresses."""
-    k = kept(spark, base_dir)
+    k = kept(spark, base_dir, ["ip", "user_id", "card_id"])
     octets = [F.regexp_extract("ip", IPV4_PATTERN, i) for i in range(1, 5)]
     valid = F.col("ip").rlike(IPV4_PATTERN)
     for o in octets:
@@ -189,7 +189,7 @@ def amount_histogram(spark: SparkSession, base_dir: str, width: float = 50.0) ->
 
 def currency_amount_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per currency text: counts and amount range, exposing bad codes."""
-    k = kept(spark, base_dir)
+    k = kept(spark, base_dir, ["currency", "amount"])
     finite = F.when(not_nan("amount"), F.col("amount"))
     return k.groupBy("currency").agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -211,7 +211,7 @@ def distinct_cards_per_merchant_approx(spark: SparkSession, base_dir: str, rsd:
 
 def amount_quantiles_by_currency(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per currency text: exact count and approximate 50/90/99th percentiles."""
-    k = kept(spark, base_dir).where(not_nan("amount"))
+    k = kept(spark, base_dir, ["currency", "amount"]).where(not_nan("amount"))
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     per = k.groupBy("currency").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return per.select("currency", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
@@ -253,7 +253,7 @@ def alert_share_estimate(spark: SparkSession, base_dir: str, fraction: float = 0
 def amount_zscore_by_card(spark: SparkSession, base_dir: str, min_n: int = 10,
                           z_limit: float = 3.0) -> DataFrame:
     """Transactions whose amount is more than ``z_limit`` deviations from the card's mean."""
-    k = kept(spark, base_dir).where(F.col("card_id").isNotNull() & not_nan("amount")).select(
+    k = kept(spark, base_dir, ["card_id", "amount"]).where(F.col("card_id").isNotNull() & not_nan("amount")).select(
         "transaction_id", "card_id", "amount")
     stats = k.groupBy("card_id").agg(F.count(F.lit(1)).alias("n"), F.avg("amount").alias("card_mean"),
                                      F.stddev_samp("amount").alias("card_stddev"))
@@ -265,8 +265,8 @@ def amount_zscore_by_card(spark: SparkSession, base_dir: str, min_n: int = 10,
 
 def first_device_for_card(spark: SparkSession, base_dir: str) -> DataFrame:
     """First use of each card on each device, with use counts."""
-    k = kept(spark, base_dir).where(F.col("card_id").isNotNull() & F.col("device_id").isNotNull()
-                                    & F.col("ts").isNotNull())
+    k = kept(spark, base_dir, ["card_id", "device_id", "ts"]).where(
+        F.col("card_id").isNotNull() & F.col("device_id").isNotNull() & F.col("ts").isNotNull())
     pairs = k.groupBy("card_id", "device_id").agg(
         F.min(F.struct("ts", "transaction_id")).alias("_f"), F.count(F.lit(1)).alias("uses"))
     per_card = pairs.groupBy("card_id").agg(F.count(F.lit(1)).alias("card_devices"))
@@ -278,7 +278,8 @@ def first_device_for_card(spark: SparkSession, base_dir: str) -> DataFrame:
 def card_velocity_windows(spark: SparkSession, base_dir: str, minutes: int = 10,
                           min_transactions: int = 3) -> DataFrame:
     """Per card, tumbling event-time windows holding at least ``min_transactions``."""
-    k = kept(spark, base_dir).where(F.col("card_id").isNotNull() & F.col("ts").isNotNull())
+    k = kept(spark, base_dir, ["card_id", "ts", "amount", "device_id", "merchant"]).where(
+        F.col("card_id").isNotNull() & F.col("ts").isNotNull())
     per = k.groupBy("card_id", F.window("ts", f"{minutes} minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount_sum"),
         F.countDistinct("device_id").alias("devices"), F.countDistinct("merchant").alias("merchants"))
@@ -289,7 +290,8 @@ def card_velocity_windows(spark: SparkSession, base_dir: str, minutes: int = 10,
 def card_velocity_sliding(spark: SparkSession, base_dir: str, length: str = "1 hour",
                           slide: str = "5 minutes", min_transactions: int = 5) -> DataFrame:
     """Per card, sliding event-time windows holding at least ``min_transactions``."""
-    k = kept(spark, base_dir).where(F.col("card_id").isNotNull() & F.col("ts").isNotNull())
+    k = kept(spark, base_dir, ["card_id", "ts", "amount"]).where(
+        F.col("card_id").isNotNull() & F.col("ts").isNotNull())
     per = k.groupBy("card_id", F.window("ts", length, slide).alias("w")).agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount_sum"))
     return per.where(F.col("transactions") >= min_transactions).select(
@@ -300,7 +302,8 @@ def card_velocity_sliding(spark: SparkSession, base_dir: str, length: str = "1 h
 def user_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Each user's transactions grouped into sessions split by ``gap_minutes`` of inactivity."""
     gap = gap_minutes * MICROS_PER_MINUTE
-    k = kept(spark, base_dir).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
+    k = kept(spark, base_dir, ["user_id", "ts", "card_id", "amount"]).where(
+        F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
         "user_id", "ts", "card_id", "amount")
     chained = bh.assign_gap_chains(k, "user_id", "ts", gap, break_at_gap=True)
     per = chained.groupBy("user_id", F.col("chain_start").alias("session_start")).agg(
@@ -314,7 +317,7 @@ def user_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) ->
 def card_testing_bursts(spark: SparkSession, base_dir: str, max_amount: float = 6.0,
                         gap_minutes: int = 5, min_transactions: int = 8) -> DataFrame:
     """Runs of small payments on one card, each within ``gap_minutes`` of the previous."""
-    k = kept(spark, base_dir).where(
+    k = kept(spark, base_dir, ["card_id", "ts", "device_id", "amount"]).where(
         F.col("card_id").isNotNull() & F.col("ts").isNotNull()
         & (F.col("amount") >= 0) & (F.col("amount") < max_amount) & ~F.isnan("amount")).select(
         "card_id", "ts", "device_id", "amount")
@@ -325,13 +328,13 @@ def card_testing_bursts(spark: SparkSession, base_dir: str, max_amount: float =
     return per.where(F.col("transactions") >= min_transactions)
 
 
-def stateful_card_score(spark: SparkSession, base_dir: str, now: datetime | str | None = REPORT_CLOCK,
-                        window_minutes: int = 60) -> DataFrame:
+def stateful_card_score(spark: SparkSession, base_dir: str, window_minutes: int = 60) -> DataFrame:
     """Each transaction with its card's count and amount over the preceding hour."""
-    s = kept_scored(spark, base_dir, now).where(F.col("card_id").isNotNull() & F.col("ts").isNotNull())
-    s = s.select("transaction_id", "card_id", "ts", "score", "amount")
+    k = kept(spark, base_dir, ["card_id", "ts", "amount", "is_high_risk_country"]).where(
+        F.col("card_id").isNotNull() & F.col("ts").isNotNull())
+    rule_score = sc.score_columns(F.col("amount"), F.col("is_high_risk_country"))["score"]
+    s = k.select("transaction_id", "card_id", "ts", rule_score.alias("score"), "amount")
     stats = bh.trailing_window_stats(s, "card_id", "ts", "amount", window_minutes * MICROS_PER_MINUTE)
     return stats.select("transaction_id", "card_id", "ts", "score",
                         F.col("prior_count").alias("prior_count_1h"),
                         F.col("prior_sum").alias("prior_amount_1h"))
-
