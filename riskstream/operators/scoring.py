@@ -107,14 +107,15 @@ def rules_from_row(row) -> Rules:
 def load_rules(rule_sets: DataFrame, max_versions: int = 10_000) -> list[Rules]:
     """All rule versions, oldest first.
 
-    Rule sets are configuration: a handful of rows. The count is checked
-    before anything reaches the driver, so a wrong table fails loudly.
+    Rule sets are configuration: a handful of rows. At most
+    ``max_versions + 1`` rows ever reach the driver, so a wrong table fails
+    loudly instead of flooding it.
     """
-    n = rule_sets.count()
-    if n > max_versions:
-        raise ValueError(f"rule_sets holds {n} versions; more than {max_versions} is not configuration")
-    rows = rule_sets.select("rule_version", "valid_from", *RULE_PARAMETERS).orderBy("valid_from", "rule_version").collect()
-    return [rules_from_row(r) for r in rows]
+    rows = rule_sets.select("rule_version", "valid_from", *RULE_PARAMETERS).limit(max_versions + 1).collect()
+    if len(rows) > max_versions:
+        raise ValueError(f"rule_sets holds more than {max_versions} versions; that is not configuration")
+    rules = [rules_from_row(r) for r in rows]
+    return sorted(rules, key=lambda r: (r.valid_from is None, r.valid_from or 0, r.rule_version))
 
 
 def rules_version(rule_sets: DataFrame, version: int) -> Rules:
