@@ -20,6 +20,7 @@ from ..sources.tables import ALERT_MESSAGES, TX_MESSAGES
 from ..sources.topics import LandedTopic, read_topic_stream
 from ..streaming import analytics as sa
 from ..streaming import pipelines as sp
+from ..streaming import stateful as ss
 from ..streaming.runner import AVAILABLE_NOW
 from . import REPORT_CLOCK
 
@@ -135,3 +136,16 @@ def hourly_volume_by_currency(spark: SparkSession, base_dir: str, now: datetime
     sa.run(spark, [q])
     return versioned.read_current(spark, f"{root}/table")
 
+
+
+def stateful_card_score_stream(spark: SparkSession, base_dir: str, delay: str = "2 hours",
+                               now: datetime | str | None = REPORT_CLOCK,
+                               out_root: str | None = None) -> DataFrame:
+    """Streaming card state: each transaction with its card's count and amount
+    over the preceding hour, repeated ids dropped within the watermark."""
+    root = out_root or new_job_dir(spark, "card_state")
+    scored = sp.scored_stream(read_topic_stream(spark, raw_topic(base_dir), RECORD_SCHEMA), now=now, keep=_META)
+    deduped = sa.dedupe_within_watermark(scored.where(F.col("transaction_id").isNotNull()), delay)
+    answers = ss.card_trailing_state(deduped, watermark=None)
+    sa.run(spark, [sa.write_append(answers, f"{root}/answers", f"{root}/_checkpoints/answers")])
+    return spark.read.parquet(f"{root}/answers")

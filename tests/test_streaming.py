@@ -108,3 +108,12 @@ def test_label_queue_stream_matches_batch(spark, sf_small):
     norm = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in fields.columns]
     assert back.select(*norm).exceptAll(fields).count() == 0
     assert back.count() == fields.count()
+
+
+def test_stream_card_state_equals_batch(spark, sf_small):
+    from riskstream.plans import topic_reports as tr
+    streamed = sjobs.stateful_card_score_stream(spark, sf_small, out_root=_fresh())
+    batch = tr.stateful_card_score(spark, sf_small)
+    cols = ["transaction_id", "prior_count_1h", "prior_amount_1h", "score"]
+    assert streamed.count() == batch.count()
+    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
