@@ -80,6 +80,16 @@ def score_columns(amount: Column, is_high_risk_country: Column,
     }
 
 
+def with_ingest_time(df: DataFrame, now: datetime | str | None = None) -> DataFrame:
+    """Add ``ingest_ts``: ``now`` if given, else the time of the (micro-)batch."""
+    return df.withColumn("ingest_ts", timestamp_literal(now))
+
+
+def scored_columns(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The stored 15 columns in order (``labels`` and wire text dropped)."""
+    return df.select(*(keep or []), *SCORED_COLUMNS)
+
+
 def score(df: DataFrame, rules: Rules = DEFAULT_RULES, now: datetime | str | None = None,
           keep: list[str] | None = None) -> DataFrame:
     """Scored rows: the stored 15-column shape, plus any ``keep`` columns first.

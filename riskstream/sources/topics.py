@@ -98,3 +98,16 @@ def publish_batch(messages: DataFrame, topic: str, bootstrap_servers: str) -> No
     """Send a batch of ``value`` messages to a Kafka topic, without key."""
     (messages.select(F.col("value").cast("string").alias("value"))
      .write.format("kafka").options(**kafka_write_options(topic, bootstrap_servers)).save())
+
+
+def publish_stream(messages: DataFrame, topic: KafkaTopic, checkpoint: str, trigger: str | None = None):
+    """Start a stream sending ``value`` messages (no key) to a Kafka topic.
+
+    The Kafka sink is at least once: after a failure the last batch may be
+    sent again, so consumers de-duplicate by transaction id.
+    """
+    writer = (messages.select(F.col("value").cast("string").alias("value")).writeStream.format("kafka")
+              .options(**kafka_write_options(topic.topic, topic.bootstrap_servers, checkpoint)))
+    if trigger:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()
