@@ -139,13 +139,18 @@ def hourly_volume_by_currency(spark: SparkSession, base_dir: str, now: datetime
 
 
 def stateful_card_score_stream(spark: SparkSession, base_dir: str, delay: str = "2 hours",
-                               now: datetime | str | None = REPORT_CLOCK,
-                               out_root: str | None = None) -> DataFrame:
+                               now: datetime | str | None = REPORT_CLOCK, card_slots: int = 16,
+                               bucket_hours: int = 24, out_root: str | None = None) -> DataFrame:
     """Streaming card state: each transaction with its card's count and amount
-    over the preceding hour, repeated ids dropped within the watermark."""
+    over the preceding hour, repeated ids dropped within the watermark.
+
+    The landed topic arrives as one large backlog, so state is bucketed by
+    day; a live stream would use hour buckets and more slots.
+    """
     root = out_root or new_job_dir(spark, "card_state")
     scored = sp.scored_stream(read_topic_stream(spark, raw_topic(base_dir), RECORD_SCHEMA), now=now, keep=_META)
     deduped = sa.dedupe_within_watermark(scored.where(F.col("transaction_id").isNotNull()), delay)
-    answers = ss.card_trailing_state(deduped, watermark=None)
+    answers = ss.card_trailing_state(deduped, watermark=None, card_slots=card_slots,
+                                     bucket_micros=bucket_hours * 3600 * 1_000_000)
     sa.run(spark, [sa.write_append(answers, f"{root}/answers", f"{root}/_checkpoints/answers")])
     return spark.read.parquet(f"{root}/answers")

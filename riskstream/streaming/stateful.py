@@ -1,9 +1,10 @@
 """Streaming per-card state: count and amount over the preceding hour.
 
 Each transaction needs the card's transactions of the hour before it. State
-is kept per (card, hour bucket) rather than per card, so a busy card's state
-and work split by time: a row is routed to its own bucket, where it gets its
-answer, and to the next bucket as context for the rows there. A bucket's
+is kept per (card slot, hour bucket) rather than per card, so a busy card's
+state and work split by time: a row is routed to its own bucket, where it
+gets its answer, and to the next bucket as context for the rows there. Many
+cards share a slot, so each Python call handles a batch of cards at once. A bucket's
 state expires once the watermark passes the bucket's end, which keeps state
 bounded on an endless stream.
 
@@ -35,71 +36,94 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("prior_amount_1h", T.DoubleType()),
 ])
 STATE_SCHEMA = T.StructType([
+    T.StructField("card", T.ArrayType(T.StringType())),
     T.StructField("t", T.ArrayType(T.LongType())),
     T.StructField("amount", T.ArrayType(T.DoubleType())),
     T.StructField("has_amount", T.ArrayType(T.BooleanType())),
 ])
 
 
-def _answer(window_micros: int):
+def _answer(window_micros: int, bucket_micros: int):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        card_id, bucket = key
-        if state.exists:
-            t_old, a_old, h_old = state.get
-        else:
-            t_old, a_old, h_old = [], [], []
+        _, bucket = key
+        old = state.get if state.exists else ([], [], [], [])
         new = pd.concat(list(batches), ignore_index=True)
-        t_all = np.concatenate([np.asarray(t_old, dtype=np.int64), new["_t"].to_numpy(dtype=np.int64)])
         # Arrow turns Spark nulls and NaNs alike into NaN; the flag computed in
         # Spark tells them apart, so nulls are skipped and NaN propagates.
         new_has = new["_has_amount"].to_numpy(dtype=bool)
-        new_amt = np.where(new_has, new["amount"].to_numpy(dtype=float), 0.0)
-        has = np.concatenate([np.asarray(h_old, dtype=bool), new_has])
-        amt = np.concatenate([np.asarray(a_old, dtype=float), new_amt])
-        order = np.argsort(t_all, kind="stable")
-        t_sorted, amt_sorted, has_sorted = t_all[order], amt[order], has[order]
+        card = np.concatenate([np.asarray(old[0], dtype=object), new["card_id"].to_numpy(dtype=object)])
+        t_all = np.concatenate([np.asarray(old[1], dtype=np.int64), new["_t"].to_numpy(dtype=np.int64)])
+        amt = np.concatenate([np.asarray(old[2], dtype=float),
+                              np.where(new_has, new["amount"].to_numpy(dtype=float), 0.0)])
+        has = np.concatenate([np.asarray(old[3], dtype=bool), new_has])
 
-        targets = new[new["_target"]]
+        # Sort by (card, time) once; each card's rows are then one run, and a
+        # look-back is a search inside it on a combined (card, time) key.
+        codes, uniques = pd.factorize(card)
+        order = np.lexsort((t_all, codes))
+        codes, t_s, amt_s, has_s = codes[order], t_all[order], amt[order], has[order]
+        t0 = int(t_s.min()) - window_micros if len(t_s) else 0
+        span = (int(t_s.max()) - t0 + 1) if len(t_s) else 1  # wider than any look-back
+        composite = codes.astype(np.int64) * span + (t_s - t0)
+
+        targets = new[new["_target"].to_numpy(dtype=bool)]
         if len(targets):
-            t_tgt = targets["_t"].to_numpy(dtype=np.int64)
-            lo = np.searchsorted(t_sorted, t_tgt - window_micros, side="left")
-            hi = np.searchsorted(t_sorted, t_tgt, side="left")
-            counts = hi - lo
-            sums = np.array([amt_sorted[a:b][has_sorted[a:b]].sum() for a, b in zip(lo, hi)], dtype=float)
+            tc = pd.Index(uniques).get_indexer(targets["card_id"].to_numpy(dtype=object)).astype(np.int64)
+            tt = targets["_t"].to_numpy(dtype=np.int64)
+            lo = np.searchsorted(composite, tc * span + (tt - window_micros - t0), side="left")
+            hi = np.searchsorted(composite, tc * span + (tt - t0), side="left")
+            sums = np.empty(len(tt))
+            for i, (a, b) in enumerate(zip(lo, hi)):
+                total = 0.0
+                for v in amt_s[a:b][has_s[a:b]]:  # in time order, as Spark's window adds them
+                    total += v
+                sums[i] = total
             yield pd.DataFrame({
                 "transaction_id": targets["transaction_id"].to_numpy(),
-                "card_id": card_id,
-                "ts": pd.to_datetime(t_tgt, unit="us", utc=True),
+                "card_id": targets["card_id"].to_numpy(),
+                "ts": pd.to_datetime(tt, unit="us", utc=True),
                 "score": targets["score"].to_numpy(dtype=float),
-                "prior_count_1h": counts.astype(np.int64),
+                "prior_count_1h": (hi - lo).astype(np.int64),
                 "prior_amount_1h": sums,
             })
-        state.update((t_sorted.tolist(), amt_sorted.tolist(), has_sorted.tolist()))
+        state.update((uniques[codes].tolist(), t_s.tolist(), amt_s.tolist(), has_s.tolist()))
         # No row for this bucket can arrive after the bucket ends.
-        state.setTimeoutTimestamp(int((int(bucket) + 1) * window_micros // 1000))
+        state.setTimeoutTimestamp(int((int(bucket) + 1) * bucket_micros // 1000))
 
     return step
 
 
 def card_trailing_state(scored: DataFrame, window_micros: int = MICROS_PER_HOUR,
-                        watermark: str | None = "2 hours") -> DataFrame:
+                        watermark: str | None = "2 hours", card_slots: int = 64,
+                        bucket_micros: int | None = None) -> DataFrame:
     """Streaming (or batch) rows with their card's prior-hour count and amount.
 
     ``watermark`` is the allowed lateness on ``ts``; pass None when the input
-    already carries a watermark (its ``event_time`` column is kept).
+    already carries a watermark (its ``event_time`` column is kept). Cards
+    are hashed into ``card_slots`` slots; one state group holds one slot's
+    cards for one bucket, so Python is called per slot and bucket, not per
+    card. ``bucket_micros`` (at least the window; default the window) sets
+    the state bucket: short buckets keep state small on a live stream, long
+    ones mean fewer groups when a large backlog arrives in one batch. Only a
+    bucket's last window of rows is copied into the next bucket.
     """
+    bucket_micros = bucket_micros or window_micros
+    if bucket_micros < window_micros:
+        raise ValueError("state bucket must be at least the window length")
     carried = ["event_time"] if watermark is None and "event_time" in scored.columns else []
     rows = scored.where(F.col("card_id").isNotNull() & F.col("ts").isNotNull()).select(
         "transaction_id", "card_id", "ts", "score", "amount", *carried, F.unix_micros("ts").alias("_t"),
         F.col("amount").isNotNull().alias("_has_amount"))
-    bucket = F.floor(F.col("_t") / F.lit(window_micros))
+    bucket = F.floor(F.col("_t") / F.lit(bucket_micros))
     targets = rows.withColumn("_b", bucket).withColumn("_target", F.lit(True))
-    context = rows.withColumn("_b", bucket + 1).withColumn("_target", F.lit(False))
+    tail = F.col("_t") >= (bucket + 1) * F.lit(bucket_micros) - F.lit(window_micros)
+    context = rows.where(tail).withColumn("_b", bucket + 1).withColumn("_target", F.lit(False))
     both = targets.unionByName(context)
     if watermark is not None:
         both = both.withWatermark("ts", watermark)
-    return both.groupBy("card_id", "_b").applyInPandasWithState(
-        _answer(window_micros), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    both = both.withColumn("_slot", F.pmod(F.xxhash64("card_id"), F.lit(card_slots)))
+    return both.groupBy("_slot", "_b").applyInPandasWithState(
+        _answer(window_micros, bucket_micros), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)

@@ -117,3 +117,12 @@ def test_stream_card_state_equals_batch(spark, sf_small):
     cols = ["transaction_id", "prior_count_1h", "prior_amount_1h", "score"]
     assert streamed.count() == batch.count()
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+
+
+def test_stream_card_state_hour_buckets_equal_batch(spark, sf_small):
+    from riskstream.plans import topic_reports as tr
+    streamed = sjobs.stateful_card_score_stream(spark, sf_small, card_slots=64, bucket_hours=1, out_root=_fresh())
+    batch = tr.stateful_card_score(spark, sf_small)
+    cols = ["transaction_id", "prior_count_1h", "prior_amount_1h", "score"]
+    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
