@@ -52,19 +52,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
+    # Edges are read in every round: derive them from the source data once.
+    edges = edges.checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offers = (edges.join(labels, edges.src == labels.node)
                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
         stepped = labels.join(offers, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
+            "node", F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
         jumps = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
         jumped = stepped.join(jumps, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"))
+            "node", "old", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"))
+        # The round is written once; the change test then only scans it.
         jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     else:
@@ -83,7 +86,8 @@ def propagate_risk(edges: DataFrame, seeds: DataFrame, rounds: int = 10, decay:
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    seed_values = seeds.select("node").distinct().select("node", F.lit(1.0).alias("seed"))
+    edges = edges.checkpoint()
+    seed_values = seeds.select("node").distinct().select("node", F.lit(1.0).alias("seed")).checkpoint()
     values = seed_values.select("node", F.col("seed").alias("value")).checkpoint()
     for _ in range(rounds):
         offers = (edges.join(values, edges.src == values.node)
