@@ -91,7 +91,7 @@ class TrainedModel:
         return TrainedModel(PipelineModel.load(f"{path}/pipeline"), features)
 
 
-def train(labelled: DataFrame, seed: int = 7, max_iter: int = 60, max_depth: int = 4) -> TrainedModel:
+def train(labelled: DataFrame, seed: int = 7, max_iter: int = 30, max_depth: int = 4) -> TrainedModel:
     """Fit gradient-boosted trees on ``label`` (1 fraud, 0 legit) and the features."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
