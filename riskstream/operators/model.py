@@ -38,13 +38,13 @@ FEATURES = ROW_FEATURES + [name for _, name, _ in ENTITY_COUNTS]
 MISSING = -1.0
 
 
-def entity_count_tables(reference: DataFrame) -> dict[str, DataFrame]:
-    """Per-entity counts over the reference rows, one small table per key."""
+def entity_count_tables(base: DataFrame) -> dict[str, DataFrame]:
+    """Per-entity counts over the base rows, one small table per key."""
     tables: dict[str, list] = {}
     for key, name, distinct in ENTITY_COUNTS:
         agg = (F.count(F.lit(1)) if distinct is None else F.countDistinct(distinct)).alias(name)
         tables.setdefault(key, []).append(agg)
-    return {key: reference.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+    return {key: base.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
             for key, aggs in tables.items()}
 
 
