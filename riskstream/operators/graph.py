@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import checkpoint_once
 
 
 def entity_edges(transactions: DataFrame) -> DataFrame:
@@ -50,11 +50,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     label. Rounds repeat until no label changes (the fixed point). Returns
     ``node, component, component_size``.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
     # Edges are read in every round: derive them from the source data once.
-    edges = edges.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    edges = checkpoint_once(edges)
+    labels = checkpoint_once(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         offers = (edges.join(labels, edges.src == labels.node)
                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
@@ -65,7 +63,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         jumped = stepped.join(jumps, "label", "left").select(
             "node", "old", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"))
         # The round is written once; the change test then only scans it.
-        jumped = jumped.checkpoint()
+        jumped = checkpoint_once(jumped)
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("node", "label")
         if changed == 0:
@@ -84,16 +82,15 @@ def propagate_risk(edges: DataFrame, seeds: DataFrame, rounds: int = 10, decay:
     round. Only nodes with a positive value are carried, so the work follows
     the seeds' neighbourhoods, not the whole graph. Returns ``node, risk``.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    seed_values = seeds.select("node").distinct().select("node", F.lit(1.0).alias("seed")).checkpoint()
-    values = seed_values.select("node", F.col("seed").alias("value")).checkpoint()
+    edges = checkpoint_once(edges)
+    seed_values = checkpoint_once(seeds.select("node").distinct().select("node", F.lit(1.0).alias("seed")))
+    values = seed_values.select("node", F.col("seed").alias("value"))
     for _ in range(rounds):
         offers = (edges.join(values, edges.src == values.node)
                   .groupBy(F.col("dst").alias("node")).agg(F.max(F.col("value") * decay).alias("offer")))
         values = (offers.join(seed_values, "node", "full")
                   .select("node", F.greatest(F.coalesce("seed", F.lit(0.0)), F.coalesce("offer", F.lit(0.0)))
                           .alias("value"))
-                  .where(F.col("value") > 0)).checkpoint()
+                  .where(F.col("value") > 0))
+        values = checkpoint_once(values)
     return values.select("node", F.col("value").alias("risk"))

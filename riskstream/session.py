@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a scoring job wants on any cluster: AQE re-plans joins and
 # coalesces small shuffle partitions at run time, and its skew-join rule
@@ -93,3 +94,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     base = shared_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{base}/rdd")
+
+
+def checkpoint_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return it cut from its lineage.
+
+    A reliable checkpoint runs the plan once to count and once more to write
+    the files; persisting first makes the write reuse the computed blocks.
+    The blocks are released once the checkpoint files exist.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
