@@ -37,3 +37,23 @@ def test_ranges_and_shares(spark):
         msg.encode_transactions(df).select(F.col("value").alias("json_str"))))
     share = al.select_alerts(sc.score(parsed)).count() / 200_000
     assert 0.29 < share < 0.32
+
+
+def test_stream_stops_at_total_and_matches_table_draws(spark):
+    import time
+
+    from riskstream.sources.synthetic import generate_stream
+    stream = generate_stream(spark, rate=0, total=50, seed=9, rows_per_batch=20)
+    q = (stream.writeStream.format("memory").queryName("synthetic_probe")
+         .trigger(processingTime="200 milliseconds").start())
+    try:
+        deadline = time.monotonic() + 60
+        while time.monotonic() < deadline and spark.table("synthetic_probe").count() < 50:
+            time.sleep(0.5)
+        time.sleep(1.0)
+    finally:
+        q.stop()
+    got = spark.table("synthetic_probe")
+    assert got.count() == 50
+    table = generate_transactions(spark, 50, seed=9).drop("ts")
+    assert got.drop("ts").exceptAll(table).count() == 0
