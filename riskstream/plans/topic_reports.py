@@ -222,12 +222,12 @@ def heavy_hitter_users(spark: SparkSession, base_dir: str, share: float = 0.01)
     """Users sending at least ``share`` of all raw records.
 
     Counts per user are combined map-side, so the result is exact; the total
-    is one scalar aggregate.
+    is a scalar subquery computed once inside the same plan.
     """
     p = parsed_with_meta(spark, base_dir).where(F.col("user_id").isNotNull()).select("user_id")
-    total = p.agg(F.count(F.lit(1))).first()[0]
+    total = p.agg(F.count(F.lit(1)).alias("n"))
     per = p.groupBy("user_id").agg(F.count(F.lit(1)).alias("records_est"))
-    return per.where(F.col("records_est") >= F.lit(share * total))
+    return per.where(F.col("records_est") >= F.lit(share) * total.scalar())
 
 
 def sample_mask(key: str, fraction: float, seed: int):
