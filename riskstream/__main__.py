@@ -1,4 +1,4 @@
-"""Run a packaged job from the command line (or through spark-submit).
+"""Run a packaged job from the command line.
 
     python -m riskstream list
     python -m riskstream run score_transactions /data/landing --out /data/out/scored
