@@ -147,6 +147,8 @@ def top_users_by_volume(spark: SparkSession, base_dir: str, k: int = 20) -> Data
     per = p.groupBy("user_id").agg(F.count(F.lit(1)).alias("records"),
                                    F.countDistinct("card_id").alias("cards"),
                                    F.sum("amount").alias("amount_sum"))
+    # A top-k sort keeps k rows per task; the rank window then sees only the
+    # k rows the limit kept, so its single partition is bounded by k.
     top = per.orderBy(F.col("records").desc(), F.col("user_id").asc()).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("records").desc(), F.col("user_id").asc())).cast("int"))
