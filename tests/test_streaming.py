@@ -126,3 +126,13 @@ def test_stream_card_state_hour_buckets_equal_batch(spark, sf_small):
     cols = ["transaction_id", "prior_count_1h", "prior_amount_1h", "score"]
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
+
+
+def test_label_queue_rerun_adds_nothing(spark, sf_small):
+    root = _fresh()
+    paths = sp.RunPaths(root)
+    sp.append_label_queue(spark, sjobs.alert_topic(sf_small), paths, now=REPORT_CLOCK)
+    first = sp.read_label_queue_rows(spark, paths).count()
+    sp.append_label_queue(spark, sjobs.alert_topic(sf_small), paths, now=REPORT_CLOCK)
+    assert sp.read_label_queue_rows(spark, paths).count() == first
+    assert sp.read_label_queue_lines(spark, paths).count() == first
