@@ -42,6 +42,36 @@ def entity_nodes(transactions: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
 
 
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """The smallest node that each node of an edge list reaches: ``node, root``.
+
+    ``edges`` has columns ``a`` and ``b`` of one ordered type; direction,
+    repeats and loops make no difference, edges with a null end are left out,
+    and nodes whose only edge is a loop don't appear. Two steps alternate
+    until nothing changes: every node passes its smallest neighbour to its
+    larger neighbours, then to its smaller ones. This turns each component
+    into a star around its smallest node in a number of rounds that grows with
+    the logarithm of the component's size, not with the length of its paths.
+    """
+    now = checkpoint_once(edges.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = None
+    while True:
+        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = (large.join(lowest, "a").select(F.explode(F.array(
+            F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+            .select("e.a", "e.b").where("a <> b").distinct())
+        now = checkpoint_once(small)
+        reached = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if reached == state:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+                now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+        state = reached
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label each node with the smallest node text of its component.
 
