@@ -139,16 +139,15 @@ def hourly_volume_by_currency(spark: SparkSession, base_dir: str, now: datetime
 
 
 def stateful_card_score_stream(spark: SparkSession, base_dir: str, delay: str = "2 hours",
-                               now: datetime | str | None = REPORT_CLOCK, card_slots: int | None = None,
+                               now: datetime | str | None = REPORT_CLOCK, card_slots: int = 16,
                                bucket_hours: int = 24, out_root: str | None = None) -> DataFrame:
     """Streaming card state: each transaction with its card's count and amount
     over the preceding hour, repeated ids dropped within the watermark.
 
     The landed topic arrives as one large backlog, so state is bucketed by
-    day; a live stream would use hour buckets. Cards are hashed into as many
-    slots as the session has cores unless ``card_slots`` says otherwise.
+    day; a live stream would use hour buckets. Cards are hashed into
+    ``card_slots`` slots, a number that a restarted stream must keep.
     """
-    card_slots = card_slots or spark.sparkContext.defaultParallelism
     root = out_root or new_job_dir(spark, "card_state")
     scored = sp.scored_stream(read_topic_stream(spark, raw_topic(base_dir), RECORD_SCHEMA), now=now, keep=_META)
     deduped = sa.dedupe_within_watermark(scored.where(F.col("transaction_id").isNotNull()), delay)

@@ -37,15 +37,32 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = Fal
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  schema: T.StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table as a file stream: new files under ``base_dir`` arrive as
-    micro-batches. The file source needs a folder, so the table's file name
-    becomes a glob filter on it.
+    """A stored table as a file stream: its new files arrive as micro-batches.
+
+    A table stored as a folder of part files is streamed from that folder. The
+    file source can't open a single file, so for a table in one file (or in
+    files that start with its name) ``base_dir`` is streamed with a name filter.
     """
-    glob = f"{name}*.parquet"
+    path = table_path(base_dir, name)
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", glob).parquet(base_dir).schema
-    reader = (spark.readStream.format("parquet").schema(schema)
-              .option("pathGlobFilter", glob))
+        schema = read_table_files(spark, base_dir, name).schema
+    reader = spark.readStream.format("parquet").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(base_dir)
+    if _is_folder(spark, path):
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").load(base_dir)
+
+
+def read_table_files(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The files that :func:`stream_table` would stream, as a batch DataFrame."""
+    path = table_path(base_dir, name)
+    if _is_folder(spark, path):
+        return spark.read.parquet(path)
+    return spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(base_dir)
+
+
+def _is_folder(spark: SparkSession, location: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path) and fs.getFileStatus(path).isDirectory()

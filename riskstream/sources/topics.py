@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .tables import stream_table
+from .tables import read_table_files, stream_table
 
 RAW_TOPIC = "transactions.raw"
 ALERT_TOPIC = "transactions.alerts"
@@ -80,8 +80,7 @@ def read_topic_batch(spark: SparkSession, source: KafkaTopic | LandedTopic) -> D
         opts = source.read_options()
         opts.setdefault("endingOffsets", "latest")
         return _from_kafka(spark.read.format("kafka").options(**opts).load())
-    return (spark.read.option("pathGlobFilter", f"{source.name}*.parquet")
-            .parquet(source.folder))
+    return read_table_files(spark, source.folder, source.name)
 
 
 def kafka_write_options(topic: str, bootstrap_servers: str, checkpoint: str | None = None,

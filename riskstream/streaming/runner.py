@@ -44,15 +44,14 @@ def run_queries(spark: SparkSession, queries: list[StreamingQuery],
     deadline = None if run_seconds is None else time.monotonic() + run_seconds
     try:
         while True:
-            for q in queries:
-                err = q.exception()
-                if err is not None:
-                    raise err
+            _raise_failure(queries)
             if all(not q.isActive for q in queries):
+                _raise_failure(queries)
                 return RunResult(False, [])
             if deadline is not None and time.monotonic() >= deadline:
                 names = [q.name or q.id for q in queries if q.isActive]
                 stop_all(queries)
+                _raise_failure(queries)
                 return RunResult(True, names)
             wait = poll_seconds if deadline is None else max(0.0, min(poll_seconds, deadline - time.monotonic()))
             active = [q for q in queries if q.isActive]
@@ -63,6 +62,14 @@ def run_queries(spark: SparkSession, queries: list[StreamingQuery],
         raise
 
 
+def _raise_failure(queries: list[StreamingQuery]) -> None:
+    """Raise the first failure; asked again once all have ended, as one may fail between two looks."""
+    for q in queries:
+        err = q.exception()
+        if err is not None:
+            raise err
+
+
 def stop_all(queries: list[StreamingQuery]) -> None:
     for q in queries:
         try:

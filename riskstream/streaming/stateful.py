@@ -90,8 +90,9 @@ def _answer(window_micros: int, bucket_micros: int):
                 "prior_amount_1h": sums,
             })
         state.update((uniques[codes].tolist(), t_s.tolist(), amt_s.tolist(), has_s.tolist()))
-        # No row for this bucket can arrive after the bucket ends.
-        state.setTimeoutTimestamp(int((int(bucket) + 1) * bucket_micros // 1000))
+        # A late row may come after its bucket's end; Spark refuses a timeout before the watermark.
+        end = int((int(bucket) + 1) * bucket_micros // 1000)
+        state.setTimeoutTimestamp(max(end, state.getCurrentWatermarkMs() + 1))
 
     return step
 
@@ -102,26 +103,30 @@ def card_trailing_state(scored: DataFrame, window_micros: int = MICROS_PER_HOUR,
     """Streaming (or batch) rows with their card's prior-hour count and amount.
 
     ``watermark`` is the allowed lateness on ``ts``; pass None when the input
-    already carries a watermark (its ``event_time`` column is kept). Cards
+    already carries one on its broker time ``kafka_ts``. Cards
     are hashed into ``card_slots`` slots; one state group holds one slot's
     cards for one bucket, so Python is called per slot and bucket, not per
     card. ``bucket_micros`` (at least the window; default the window) sets
     the state bucket: short buckets keep state small on a live stream, long
     ones mean fewer groups when a large backlog arrives in one batch. Only a
-    bucket's last window of rows is copied into the next bucket.
+    bucket's last window of rows is copied into the next bucket. Both numbers
+    are part of the state's key: keep them when a stream is restarted.
+
+    A row so late that its bucket's state has expired is still answered, from
+    the rows that arrive with it or after the expiry.
     """
     bucket_micros = bucket_micros or window_micros
     if bucket_micros < window_micros:
         raise ValueError("state bucket must be at least the window length")
-    carried = ["event_time"] if watermark is None and "event_time" in scored.columns else []
+    carried = ["kafka_ts"] if watermark is None and "kafka_ts" in scored.columns else []
     rows = scored.where(F.col("card_id").isNotNull() & F.col("ts").isNotNull()).select(
         "transaction_id", "card_id", "ts", "score", "amount", *carried, F.unix_micros("ts").alias("_t"),
         F.col("amount").isNotNull().alias("_has_amount"))
     bucket = F.floor(F.col("_t") / F.lit(bucket_micros))
-    targets = rows.withColumn("_b", bucket).withColumn("_target", F.lit(True))
+    own = F.struct(bucket.alias("_b"), F.lit(True).alias("_target"))
+    following = F.struct((bucket + 1).alias("_b"), F.lit(False).alias("_target"))
     tail = F.col("_t") >= (bucket + 1) * F.lit(bucket_micros) - F.lit(window_micros)
-    context = rows.where(tail).withColumn("_b", bucket + 1).withColumn("_target", F.lit(False))
-    both = targets.unionByName(context)
+    both = rows.select("*", F.inline(F.when(tail, F.array(own, following)).otherwise(F.array(own))))
     if watermark is not None:
         both = both.withWatermark("ts", watermark)
     both = both.withColumn("_slot", F.pmod(F.xxhash64("card_id"), F.lit(card_slots)))
