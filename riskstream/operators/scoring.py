@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ class Rules:
 DEFAULT_RULES = Rules()
 
 # rule_sets columns that carry the parameters of a rule version.
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 RULE_PARAMETERS = ["amount_scale", "base_cap", "risk_weight", "large_weight",
                    "large_above", "alert_threshold"]
 
@@ -109,9 +110,16 @@ def alert_flag(score_col: Column, rules: Rules = DEFAULT_RULES) -> Column:
 
 
 def rules_from_row(row) -> Rules:
+    """Rules from a row of :func:`_rule_rows`."""
     d = row.asDict()
+    start = None if d["valid_from"] is None else _EPOCH + timedelta(microseconds=d["valid_from"])
     return Rules(**{k: float(d[k]) for k in RULE_PARAMETERS},
-                 rule_version=int(d["rule_version"]), valid_from=d.get("valid_from"))
+                 rule_version=int(d["rule_version"]), valid_from=start)
+
+
+def _rule_rows(rule_sets: DataFrame) -> DataFrame:
+    """Rule sets as they reach the driver. A timestamp would arrive in the driver's own zone, microseconds don't."""
+    return rule_sets.select("rule_version", F.unix_micros("valid_from").alias("valid_from"), *RULE_PARAMETERS)
 
 
 def load_rules(rule_sets: DataFrame, max_versions: int = 10_000) -> list[Rules]:
@@ -121,7 +129,7 @@ def load_rules(rule_sets: DataFrame, max_versions: int = 10_000) -> list[Rules]:
     ``max_versions + 1`` rows ever reach the driver, so a wrong table fails
     loudly instead of flooding it.
     """
-    rows = rule_sets.select("rule_version", "valid_from", *RULE_PARAMETERS).limit(max_versions + 1).collect()
+    rows = _rule_rows(rule_sets).limit(max_versions + 1).collect()
     if len(rows) > max_versions:
         raise ValueError(f"rule_sets holds more than {max_versions} versions; that is not configuration")
     rules = [rules_from_row(r) for r in rows]
@@ -130,7 +138,7 @@ def load_rules(rule_sets: DataFrame, max_versions: int = 10_000) -> list[Rules]:
 
 def rules_version(rule_sets: DataFrame, version: int) -> Rules:
     """The parameters of one rule version."""
-    rows = rule_sets.where(F.col("rule_version") == version).limit(2).collect()
+    rows = _rule_rows(rule_sets.where(F.col("rule_version") == version)).limit(2).collect()
     if len(rows) != 1:
         raise ValueError(f"rule version {version} is not defined exactly once")
     return rules_from_row(rows[0])
