@@ -15,13 +15,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# JSON strings stand in double quotes only.
+STRICT = {"allowSingleQuotes": "false"}
+
+
+def closed_object(text: Column | str) -> Column:
+    """The text if it ends as an object does, else null: the parser ignores what follows a value."""
+    return F.when(F.rtrim(F.regexp_replace(_col(text), r"[\r\n\t]+\z", "")).endswith("}"), _col(text))
+
+
 def as_object_map(text: Column | str) -> Column:
     """The top-level members of a JSON object as a map of raw texts.
 
     Null when the text is not a JSON object. A member that is JSON null maps
     to null; strings map to their content and other values to their JSON text.
     """
-    return F.from_json(_col(text), _ANY_OBJECT)
+    return F.from_json(closed_object(text), _ANY_OBJECT, STRICT)
 
 
 def is_json_object(text: Column | str) -> Column:

@@ -22,7 +22,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 # fraction digits), then optionally Z or a numeric offset.
 ISO_TIMESTAMP_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2})(:\d{2})?(\.\d{1,6})?(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+    r"(?:[T ](\d{2}:\d{2})(:\d{2})?(\.\d{1,6})?(Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 )
 
 

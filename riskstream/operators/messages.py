@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json import bare_non_finite, is_json_object
+from ..functions.json import STRICT, bare_non_finite, closed_object, is_json_object
 from ..functions.time import format_utc, parse_iso_timestamp
 from ..schemas import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 
@@ -33,8 +33,9 @@ def parse_transactions(df: DataFrame, text_col: str = "json_str",
     # Spark's permissive parser already yields all-null fields for null,
     # empty, cut-off, non-JSON and non-object text, so one parse suffices.
     keep = list(keep or [])
-    parsed = F.from_json(F.col(text_col), TRANSACTION_SCHEMA, {"mode": "PERMISSIVE"})
-    return df.select(*keep, parsed.alias("_tx")).select(*keep, "_tx.*")
+    parsed = F.from_json(closed_object(text_col), TRANSACTION_SCHEMA, {"mode": "PERMISSIVE", **STRICT})
+    # A filter on the fields can't move below a generator, where it would parse the text once more.
+    return df.select(*keep, F.inline(F.array(parsed)))
 
 
 def with_event_time(df: DataFrame) -> DataFrame:

@@ -164,7 +164,7 @@ def device_sharing(spark: SparkSession, base_dir: str, min_users: int = 3) -> Da
     return per.where(F.col("users") >= min_users)
 
 
-IPV4_PATTERN = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
+IPV4_PATTERN = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})\z"
 
 
 def ip_prefix_activity(spark: SparkSession, base_dir: str) -> DataFrame:
