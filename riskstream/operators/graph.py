@@ -77,36 +77,17 @@ def _all_stars(edges: DataFrame) -> bool:
     return mixed.isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node text of its component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label. Rounds repeat until no label changes (the fixed point). Returns
-    ``node, component, component_size``.
+    Returns ``node, component, component_size``; a node without edges is its
+    own component.
     """
-    # Edges are read in every round: derive them from the source data once.
-    edges = checkpoint_once(edges)
-    labels = checkpoint_once(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offers = (edges.join(labels, edges.src == labels.node)
-                  .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        stepped = labels.join(offers, "node", "left").select(
-            "node", F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-        jumps = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = stepped.join(jumps, "label", "left").select(
-            "node", "old", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"))
-        # The round is written once; the change test then only scans it.
-        jumped = checkpoint_once(jumped)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
+    roots = smallest_reachable(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    labels = nodes.select("node").join(roots, "node", "left").select(
+        "node", F.coalesce("root", "node").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("node", "component", "component_size")
 
 
 def propagate_risk(edges: DataFrame, seeds: DataFrame, rounds: int = 10, decay: float = 0.5) -> DataFrame:
