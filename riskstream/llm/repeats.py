@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_job_dir
 from .wordarrays import WHITE_SPACE, Words, alphabet, find_words, pair_hash, run_hashes, slices
 
 WINDOW = 13
@@ -153,17 +154,21 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     it lies in 13 consecutive words that also stand together in a document with
     a smaller ``doc_id``, whatever happens to that document. ``kept`` is the
     rest, joined by single spaces. Null and short texts lose nothing; a null
-    text has no words. ``doc_id`` must be unique.
+    text has no words. ``doc_id`` must be unique; rows without one are left out.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    spark = documents.sparkSession
+    # The filter also makes both joins below read the documents through one and the same exchange.
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     stretches = documents.mapInArrow(_stretch_rows, "name long, content long, doc_id long, start int, count int")
     shared = stretches.groupBy("name").agg(
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"),
         (F.min("content") == F.max("content")).alias("settled")).where("earliest < latest").drop("latest")
     stretch = F.struct("start", "count")
-    found = stretches.join(shared, "name").where("not settled or earliest < doc_id").groupBy("doc_id").agg(
+    folder = new_job_dir(spark, "repeats")
+    stretches.join(shared, "name").where("not settled or earliest < doc_id").groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("settled"), stretch)).alias("repeats"),
-        F.collect_set(F.when(~F.col("settled"), F.col("name"))).alias("unsettled"))
+        F.collect_set(F.when(~F.col("settled"), F.col("name"))).alias("unsettled")).write.parquet(folder)
+    found = spark.read.parquet(folder)
 
     windows = documents.join(found.where(F.size("unsettled") > 0), "doc_id").select("doc_id", "text", "unsettled").mapInArrow(
         _window_rows, "window long, doc_id long, start int")
