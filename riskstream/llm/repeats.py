@@ -98,14 +98,15 @@ def find_stretches(words: Words) -> Stretches:
 
 
 def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches of each document; ``place`` holds the first window in its upper half and their number in the lower."""
     for batch in batches:
         for rows in slices(batch):
             words = find_words(rows["text"], _LETTERS)
             s = find_stretches(words)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(s.name.view(np.int64)), pa.array(s.content.view(np.int64)),
-                 rows["doc_id"].take(pa.array(s.text)), pa.array((s.start - words.first[s.text]).astype(np.int32)),
-                 pa.array(s.count.astype(np.int32))], names=["name", "content", "doc_id", "start", "count"])
+                 rows["doc_id"].take(pa.array(s.text)),
+                 pa.array(((s.start - words.first[s.text]) << 32) | s.count)], names=["name", "content", "doc_id", "place"])
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +125,7 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             window = run_hashes(words.hash, start[some], start[some] + WINDOW)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(window.view(np.int64)), rows["doc_id"].take(pa.array(text[some])),
-                 pa.array((start[some] - words.first[text[some]]).astype(np.int32))], names=["window", "doc_id", "start"])
+                 pa.array(((start[some] - words.first[text[some]]) << 32) | 1)], names=["window", "doc_id", "place"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,10 +136,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = (text or "").encode().split()  # bytes split at the six ASCII white-space characters
             totals.append(len(words))
             if repeats:
-                edge = np.zeros(len(words) + 1, np.int64)
-                for r in repeats:
-                    edge[r["start"]] += 1
-                    edge[r["start"] + r["count"] - 1 + WINDOW] -= 1
+                place, edge = np.array(repeats), np.zeros(len(words) + 1, np.int64)
+                np.add.at(edge, place >> 32, 1)
+                np.add.at(edge, (place >> 32) + (place & 0xFFFFFFFF) - 1 + WINDOW, -1)
                 words = [words[i] for i in np.flatnonzero(np.cumsum(edge[:-1]) == 0).tolist()]
             removed.append(totals[-1] - len(words))
             kept.append(b" ".join(words).decode())
@@ -159,23 +159,22 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     # The filter also makes both joins below read the documents through one and the same exchange.
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    stretches = documents.mapInArrow(_stretch_rows, "name long, content long, doc_id long, start int, count int")
+    stretches = documents.mapInArrow(_stretch_rows, "name long, content long, doc_id long, place long")
     shared = stretches.groupBy("name").agg(
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"),
         (F.min("content") == F.max("content")).alias("settled")).where("earliest < latest").drop("latest")
-    stretch = F.struct("start", "count")
     folder = new_job_dir(spark, "repeats")
     stretches.join(shared, "name").where("not settled or earliest < doc_id").groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("settled"), stretch)).alias("repeats"),
+        F.collect_list(F.when(F.col("settled"), F.col("place"))).alias("repeats"),
         F.collect_set(F.when(~F.col("settled"), F.col("name"))).alias("unsettled")).write.parquet(folder)
     found = spark.read.parquet(folder)
 
     windows = documents.join(found.where(F.size("unsettled") > 0), "doc_id").select("doc_id", "text", "unsettled").mapInArrow(
-        _window_rows, "window long, doc_id long, start int")
+        _window_rows, "window long, doc_id long, place long")
     first = windows.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
     edges = (windows.join(first.where("earliest < latest"), "window").where("earliest < doc_id")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", F.lit(1).alias("count"))).alias("edges")))
+             .groupBy("doc_id").agg(F.collect_list("place").alias("edges")))
     return (documents.join(found.select("doc_id", "repeats"), "doc_id", "left").join(edges, "doc_id", "left")
-            .select("doc_id", "text", F.concat(*[F.coalesce(c, F.array().cast("array<struct<start:int,count:int>>"))
+            .select("doc_id", "text", F.concat(*[F.coalesce(c, F.array().cast("array<long>"))
                                                  for c in ("repeats", "edges")]).alias("repeats"))
             .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string"))
