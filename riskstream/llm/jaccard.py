@@ -32,7 +32,7 @@ _LETTERS = alphabet(WHITE_SPACE, fold_case=True)
 _FANOUT = 8
 _BITMAP_WORDS = 64       # 4,096 bits for each document or node
 _UNIT_SHINGLES = 1_000_000
-_BATCH_PAIRS = 1 << 15
+_BATCH_PAIRS = 1 << 13
 
 
 class ShingleSets(NamedTuple):
@@ -200,7 +200,7 @@ def tree_links(tree: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, percent:
         ends = np.cumsum(sizes[x])
         step = 0
         while step < len(x):
-            upto = max(step + 1, int(np.searchsorted(ends, (ends[step - 1] if step else 0) + (1 << 21), "right")))
+            upto = max(step + 1, int(np.searchsorted(ends, (ends[step - 1] if step else 0) + (1 << 19), "right")))
             a, b = x[step:upto], y[step:upto]
             n = sizes[a]
             pair = np.repeat(np.arange(len(a)), n)

@@ -24,7 +24,7 @@ from .wordarrays import mix64, run_hashes, slices, utf8
 SPACE, MARK = 0x20, "▁"
 _NONE = -1
 _CACHED_CUTS = 500_000
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 21
 
 
 class Vocabulary:
@@ -174,7 +174,7 @@ class Vocabulary:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
         for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
             length = int(lengths[group[0]]) if len(group) else 1
-            step = max(1, (1 << 20) // length)
+            step = max(1, (1 << 18) // length)
             for at in range(0, len(group), step):
                 rows = group[at:at + step]
                 codes = np.frombuffer("".join([cuts[i] for i in rows]).encode("utf-32-le"), np.uint32)

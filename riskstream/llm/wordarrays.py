@@ -47,7 +47,7 @@ class _Powers:
 
     def to(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = 1 << (n - 1).bit_length()
+            size = n + n // 4
             for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
                 factors = np.full(size, base, np.uint64)
                 factors[0] = 1
