@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.graph import smallest_reachable
 from ..session import new_job_dir
@@ -33,6 +34,9 @@ _FANOUT = 8
 _BITMAP_WORDS = 64       # 4,096 bits for each document or node
 _UNIT_SHINGLES = 1_000_000
 _BATCH_PAIRS = 1 << 13
+_CONTENTS = T.StructType([T.StructField("doc_id", T.LongType()),
+                          T.StructField("units", T.ArrayType(T.LongType(), containsNull=False)),
+                          T.StructField("shingles", T.BinaryType())])
 
 
 class ShingleSets(NamedTuple):
@@ -330,14 +334,17 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, e
                 found = shingle_sets(rows["text"], width)
                 data = found.hash.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], pa.array([data[8 * a:8 * b] for a, b in zip(found.first[:-1], found.first[1:],
-                                                                                 strict=True)], pa.binary())],
-                    names=["doc_id", "shingles"])
-
-    wanted = members.select("doc_id").distinct()
-    found = documents.join(wanted, "doc_id", "left_semi").mapInArrow(contents, "doc_id long, shingles binary")
-    units = members.join(found, "doc_id").where(F.length("shingles") > 0).repartition("unit").sortWithinPartitions("unit")
-    links = units.select("unit", "doc_id", "shingles").mapInArrow(_linked(percent), "a long, b long")
+                    [rows["doc_id"], rows["units"],
+                     pa.array([data[8 * a:8 * b] for a, b in zip(found.first[:-1], found.first[1:],
+                                                                 strict=True)], pa.binary())],
+                    names=["doc_id", "units", "shingles"])
+
+    # Texts move once, to the list of their units; only then do shingles, which take more room, come about.
+    wanted = members.groupBy("doc_id").agg(F.collect_list("unit").alias("units"))
+    found = documents.join(wanted, "doc_id").select("doc_id", "text", "units").mapInArrow(contents, _CONTENTS)
+    units = (found.where(F.length("shingles") > 0).withColumn("unit", F.explode("units"))
+             .select("unit", "doc_id", "shingles").repartition("unit").sortWithinPartitions("unit"))
+    links = units.mapInArrow(_linked(percent), "a long, b long")
     roots = smallest_reachable(links)
     classes = leads.join(roots, leads.lead == roots.node, "left").select(
         "set_id", F.coalesce("root", "lead").alias("component_id"))
