@@ -23,7 +23,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators.graph import smallest_reachable
 from ..session import new_job_dir
@@ -34,9 +33,6 @@ _FANOUT = 8
 _BITMAP_WORDS = 64       # 4,096 bits for each document or node
 _UNIT_SHINGLES = 1_000_000
 _BATCH_PAIRS = 1 << 13
-_CONTENTS = T.StructType([T.StructField("doc_id", T.LongType()),
-                          T.StructField("units", T.ArrayType(T.LongType(), containsNull=False)),
-                          T.StructField("shingles", T.BinaryType())])
 
 
 class ShingleSets(NamedTuple):
@@ -248,7 +244,20 @@ def tree_links(tree: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, percent:
     return classes.root
 
 
-def _linked(percent: int):
+def _unit_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The texts' shingle sets, as bytes beside their unit and document."""
+    for batch in batches:
+        for rows in slices(batch):
+            sets = shingle_sets(rows["text"], width)
+            data = sets.hash.tobytes()
+            found = pa.RecordBatch.from_arrays(
+                [rows["unit"], rows["doc_id"],
+                 pa.array([data[8 * a:8 * b] for a, b in zip(sets.first[:-1], sets.first[1:], strict=True)], pa.binary())],
+                names=["unit", "doc_id", "shingles"])
+            yield found.filter(pa.array(np.diff(sets.first) > 0))
+
+
+def _linked(width: int, percent: int):
     """Links of each unit of documents; units arrive whole, one after the other."""
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[pa.RecordBatch] = []
@@ -265,7 +274,7 @@ def _linked(percent: int):
             at = np.flatnonzero(root != np.arange(len(root)))
             return pa.RecordBatch.from_arrays([pa.array(ids[order][at]), pa.array(ids[order][root[at]])], names=["a", "b"])
 
-        for batch in batches:
+        for batch in _unit_sets(batches, width):
             if not batch.num_rows:
                 continue
             if size >= _UNIT_SHINGLES * 8:
@@ -328,23 +337,10 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, e
     members = members.select(F.col("lead").alias("doc_id"), F.xxhash64(
         "root", "level", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch):
-                found = shingle_sets(rows["text"], width)
-                data = found.hash.tobytes()
-                yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], rows["units"],
-                     pa.array([data[8 * a:8 * b] for a, b in zip(found.first[:-1], found.first[1:],
-                                                                 strict=True)], pa.binary())],
-                    names=["doc_id", "units", "shingles"])
-
-    # Texts move once, to the list of their units; only then do shingles, which take more room, come about.
-    wanted = members.groupBy("doc_id").agg(F.collect_list("unit").alias("units"))
-    found = documents.join(wanted, "doc_id").select("doc_id", "text", "units").mapInArrow(contents, _CONTENTS)
-    units = (found.where(F.length("shingles") > 0).withColumn("unit", F.explode("units"))
-             .select("unit", "doc_id", "shingles").repartition("unit").sortWithinPartitions("unit"))
-    links = units.mapInArrow(_linked(percent), "a long, b long")
+    # Texts move to their units, as they take less room than their shingles.
+    units = (documents.join(members, "doc_id").select("unit", "doc_id", "text")
+             .repartition("unit").sortWithinPartitions("unit"))
+    links = units.mapInArrow(_linked(width, percent), "a long, b long")
     roots = smallest_reachable(links)
     classes = leads.join(roots, leads.lead == roots.node, "left").select(
         "set_id", F.coalesce("root", "lead").alias("component_id"))
