@@ -64,7 +64,7 @@ def latest_scored_rows(scored: DataFrame, columns: list[str] | None = None) -> D
     return latest.select(*[c for c in SCORED_COLUMNS if c in wanted or c in ("transaction_id", "ingest_ts")])
 
 
-_ALERT_KEYS = T.StructType([T.StructField("transaction_id", T.StringType()),
+_ALERT_KEYS = T.StructType([T.StructField("transaction_id", T.VariantType()),
                             T.StructField("score", T.DoubleType())])
 
 
@@ -73,11 +73,14 @@ def dedupe_alerts(valid: DataFrame) -> DataFrame:
 
     ``valid`` holds valid alert records with ``value`` as text. Columns:
     transaction_id, record_id, first_kafka_ts, copies, score (as a double
-    from the earliest record; null when missing or not a number).
+    from the earliest record; null when missing or not a number). Only ids
+    written as JSON strings count.
     """
     keyed = valid.select("record_id", "kafka_ts",
                          F.from_json(F.col("value"), _ALERT_KEYS).alias("_a"))
-    keyed = keyed.select("record_id", "kafka_ts", "_a.transaction_id", "_a.score")
+    written = F.col("_a.transaction_id")
+    text = F.when(F.schema_of_variant(written) == "STRING", F.try_variant_get(written, "$", "string"))
+    keyed = keyed.select("record_id", "kafka_ts", text.alias("transaction_id"), "_a.score")
     first = _first_by(keyed.where(F.col("transaction_id").isNotNull()), "transaction_id",
                       ["kafka_ts", "record_id"], ["score"], [F.count(F.lit(1)).alias("copies")])
     return first.select("transaction_id", "record_id", F.col("kafka_ts").alias("first_kafka_ts"),

@@ -86,8 +86,11 @@ def start_scored_sink(scored: DataFrame, paths: RunPaths, trigger: str | None =
 
 def start_alert_sink(scored: DataFrame, paths: RunPaths, threshold: float = 1.0,
                      kafka: KafkaTopic | None = None, trigger: str | None = AVAILABLE_NOW) -> StreamingQuery:
-    """Publish alerts: to Kafka (value only, no key) or to a Parquet folder
-    holding each published message beside the alert's fields."""
+    """Publish alerts: to Kafka (value only, no key) or to a folder of JSON lines.
+
+    Beside the lines, the alerts with their record ids are kept in Parquet for
+    audits. A batch replayed after a failure replaces its own files.
+    """
     keep = [c for c in ("record_id",) if c in scored.columns]
     alerts = al.select_alerts(scored, threshold, keep=keep)
     messages = al.encode_alerts(alerts, keep=keep + ALERT_COLUMNS)
@@ -96,10 +99,20 @@ def start_alert_sink(scored: DataFrame, paths: RunPaths, threshold: float = 1.0,
         writer = (messages.select("value").writeStream.format("kafka")
                   .options(**kafka_write_options(kafka.topic, kafka.bootstrap_servers, ckpt)))
     else:
-        out = paths.output("alerts")
-        ensure_resumable(scored.sparkSession, out, ckpt)
-        writer = (messages.writeStream.format("parquet").outputMode("append")
-                  .option("path", out).option("checkpointLocation", ckpt))
+        lines, audit = paths.output("alerts"), paths.output("alert_rows")
+        spark = scored.sparkSession
+        if _fs_exists(spark, lines) and not _fs_exists(spark, ckpt):
+            raise RuntimeError(f"{lines} already holds alerts but {ckpt} is missing; use a new run id")
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            batch.persist()
+            try:
+                batch.select("value").write.mode("overwrite").text(f"{lines}/batch={batch_id:08d}")
+                batch.write.mode("overwrite").parquet(f"{audit}/batch={batch_id:08d}")
+            finally:
+                batch.unpersist()
+
+        writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", ckpt)
     return with_trigger(writer.queryName(f"alerts_{paths.run_id or 'main'}"), trigger).start()
 
 
@@ -164,7 +177,8 @@ def read_scored(spark: SparkSession, paths: RunPaths) -> DataFrame:
 
 
 def read_alerts(spark: SparkSession, paths: RunPaths) -> DataFrame:
-    return spark.read.parquet(paths.output("alerts"))
+    """The alerts a run published to a folder, with their record ids."""
+    return spark.read.parquet(paths.output("alert_rows")).drop("batch")
 
 
 # --- alerts to label queue ---------------------------------------------------

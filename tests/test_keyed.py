@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskstream.operators import behaviour as bh
 from riskstream.operators import dedupe as dd
+from riskstream.plans import topic_reports
 
 UTC = timezone.utc
 T0 = datetime(2025, 3, 1, tzinfo=UTC)
@@ -23,6 +24,22 @@ def test_dedupe_keeps_earliest_record(spark):
     assert got == {"a": (3, 3), "A": (4, 1), "b ": (6, 1), "b": (7, 1)}
 
 
+def test_alert_ids_are_strings_only(spark):
+    alerts = spark.createDataFrame(
+        [(1, None, '{"transaction_id":"7","score":1.5}'), (2, None, '{"transaction_id":7,"score":NaN}'),
+         (3, None, '{"transaction_id":null}'), (4, None, '{"transaction_id":"7","score":"high"}'), (5, None, "{}")],
+        "record_id long, kafka_ts timestamp, value string")
+    assert [tuple(r) for r in dd.dedupe_alerts(alerts).collect()] == [("7", 1, None, 2, 1.5)]
+
+
+def test_key_repeated_in_one_object_counts_once(spark, tmp_path):
+    rows = [('{"a":1,"a":2,"b":null}',), ('{"a":null}',), ("[]",)]
+    spark.createDataFrame(rows, "value string").selectExpr("cast(value as binary) value").write.parquet(
+        f"{tmp_path}/tx_messages.parquet")
+    got = {tuple(r) for r in topic_reports.schema_key_report(spark, str(tmp_path)).collect()}
+    assert got == {("a", 2, 1, False), ("b", 1, 1, False)}
+
+
 def test_latest_verdicts_rules(spark):
     t = [T0 + timedelta(hours=i) for i in range(5)]
     rows = [("x", " Fraud ", t[1]), ("x", "legit", t[1]), ("x", "LEGIT", t[0]),   # tie goes to fraud

@@ -37,6 +37,8 @@ def test_fan_out_alerts_have_their_rows(spark, sf_small):
     assert _rows(alerts.select("record_id", "value")) == _rows(batch)
     scored = spark.read.parquet(f"{root}/scored")
     assert alerts.join(scored, "record_id", "left_anti").count() == 0
+    lines = spark.read.text(f"{root}/alerts").select("value").collect()
+    assert sorted(r.value for r in lines) == sorted(r.value for r in batch.collect())
 
 
 def test_resume_adds_each_record_once(spark, sf_small):
