@@ -61,9 +61,10 @@ def parse_error_rate_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def schema_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Top-level keys seen in raw JSON objects, how often, and how often null."""
+    """Top-level keys seen in raw JSON objects, in how many, and in how many null."""
     members = raw_records(spark, base_dir).select(as_object_map(F.col("value").cast("string")).alias("m"))
-    pairs = members.where(F.col("m").isNotNull()).select(F.explode("m").alias("key_name", "v"))
+    keys = members.where(F.col("m").isNotNull()).select("m", F.explode(F.array_distinct(F.map_keys("m"))).alias("key_name"))
+    pairs = keys.select("key_name", F.col("m")[F.col("key_name")].alias("v"))
     return pairs.groupBy("key_name").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("v").isNull(), True)).alias("null_values")).withColumn(
@@ -289,16 +290,26 @@ def card_velocity_windows(spark: SparkSession, base_dir: str, minutes: int = 10,
         "card_id", F.col("w.start").alias("window_start"), "transactions", "amount_sum", "devices", "merchants")
 
 
-def card_velocity_sliding(spark: SparkSession, base_dir: str, length: str = "1 hour",
-                          slide: str = "5 minutes", min_transactions: int = 5) -> DataFrame:
-    """Per card, sliding event-time windows holding at least ``min_transactions``."""
+def card_velocity_sliding(spark: SparkSession, base_dir: str, minutes: int = 60,
+                          slide_minutes: int = 5, min_transactions: int = 5) -> DataFrame:
+    """Per card, sliding event-time windows holding at least ``min_transactions``.
+
+    Rows are summed per slide first, and only the sums are copied into the
+    windows over them; ``minutes`` is a multiple of ``slide_minutes``.
+    """
+    if minutes % slide_minutes:
+        raise ValueError("minutes must be a multiple of slide_minutes")
     k = kept(spark, base_dir, ["card_id", "ts", "amount"]).where(
         F.col("card_id").isNotNull() & F.col("ts").isNotNull())
-    per = k.groupBy("card_id", F.window("ts", length, slide).alias("w")).agg(
-        F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount_sum"))
+    slides = k.groupBy("card_id", F.unix_micros(F.window("ts", f"{slide_minutes} minutes").start).alias("_t")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_sum"))
+    slide, length = slide_minutes * MICROS_PER_MINUTE, minutes * MICROS_PER_MINUTE
+    starts = F.sequence(F.col("_t") - F.lit(length - slide), F.col("_t"), F.lit(slide))
+    per = slides.select("card_id", "_n", "_sum", F.explode(starts).alias("_start")).groupBy("card_id", "_start").agg(
+        F.sum("_n").alias("transactions"), F.sum("_sum").alias("amount_sum"))
     return per.where(F.col("transactions") >= min_transactions).select(
-        "card_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "transactions", "amount_sum")
+        "card_id", F.timestamp_micros("_start").alias("window_start"),
+        F.timestamp_micros(F.col("_start") + F.lit(length)).alias("window_end"), "transactions", "amount_sum")
 
 
 def user_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
