@@ -31,7 +31,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group that shares four fifths of its five-word shingles."""
-    copies = similar_documents(docs, width=5, percent=80, exact=False).where("doc_id <> component_id").select("doc_id")
+    copies = similar_documents(docs, width=5, percent=80).where("doc_id <> component_id").select("doc_id")
     return docs.select(*COLUMNS).join(copies, "doc_id", "left_anti")
 
 

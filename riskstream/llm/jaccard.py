@@ -66,23 +66,16 @@ def size_classes(percent: int, upto: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def part_count(percent: int, largest: int, exact: bool) -> int:
+def part_count(percent: int, largest: int) -> int:
     """Into how many parts to deal sets of up to ``largest`` shingles.
 
-    Similar sets differ in at most d shingles. With d + 1 parts one part must
-    agree. Otherwise fewer, larger parts are taken, of which at least eight
-    are expected to agree: then about one pair in 3,000 right at the threshold
-    agrees in none, and fewer above it.
+    Similar sets differ in at most d shingles, so that with d + 1 parts one
+    part must agree.
     """
-    d = (100 - percent) * 2 * largest // (100 + percent)
-    if exact:
-        return d + 1
-    k = np.arange(1, d + 2)
-    enough = k * (1 - 1 / k) ** d >= 8
-    return int(k[enough.argmax()]) if enough.any() else d + 1
+    return (100 - percent) * 2 * largest // (100 + percent) + 1
 
 
-def _routes(width: int, percent: int, exact: bool):
+def _routes(width: int, percent: int):
     """Per document: size and hash of its shingle set, and a hash of each part in both size classes."""
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts_of: dict[int, int] = {}
@@ -99,7 +92,7 @@ def _routes(width: int, percent: int, exact: bool):
                     for c in np.unique(level[sizes > 0]).tolist():
                         if c not in parts_of:
                             limits = size_classes(percent, int(bounds[-1]) * 2)
-                            parts_of[c] = part_count(percent, int(limits[c + 1]) - 1, exact)
+                            parts_of[c] = part_count(percent, int(limits[c + 1]) - 1)
                     parts = np.where(sizes > 0, np.array([parts_of.get(c, 0) for c in level.tolist()], np.int64), 0)
                     first = np.concatenate([[0], np.cumsum(parts)])
                     place = first[text] + (sets.hash % np.maximum(parts[text], 1).astype(np.uint64)).astype(np.int64)
@@ -293,7 +286,7 @@ def _linked(width: int, percent: int):
     return linked
 
 
-def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, exact: bool = True) -> DataFrame:
+def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near-duplicate documents: ``doc_id, n_shingles, component_id``.
 
     A document's set holds its distinct runs of ``width`` words (A-Z
@@ -302,15 +295,11 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, e
     ``percent`` per cent of their union; ``component_id`` is the smallest
     ``doc_id`` that links lead to. Null, empty and wordless texts have an empty
     set and link with nothing. Equal sets are compared once.
-
-    ``exact`` finds every link. Without it routing costs a third as much at
-    low thresholds and misses a few pairs close to the threshold (see
-    :func:`part_count`).
     """
     spark = documents.sparkSession
     folder = new_job_dir(spark, "jaccard")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    documents.mapInArrow(_routes(width, percent, exact),
+    documents.mapInArrow(_routes(width, percent),
                          "doc_id long, n_shingles long, set_id long, parts array<long>").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
