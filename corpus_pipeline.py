@@ -3,6 +3,8 @@
 Texts of poor quality go, one document of each near-duplicate group stays,
 documents with benchmark passages go, credentials are blanked out, and what
 is left is encoded as tokens. Every stage reads what the one before it wrote.
+The first stage numbers its rows, and later ones remove rows by that number,
+since document ids may repeat or be missing.
 """
 
 from __future__ import annotations
@@ -23,22 +25,30 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality network accepts; it learns from labelled ones that aren't held out."""
+    """Documents that the quality network accepts, with a ``row_id``; it learns from labelled ones that aren't held out."""
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out(F.col("doc_id")))
     net = train(*labelled_sample(docs, labels, "quality", QUALITY_SAMPLE))
-    return score_quality(docs, net, carry=COLUMNS).where("predicted = 1").select(*COLUMNS)
+    return score_quality(docs, net, carry=COLUMNS).where("predicted = 1").select(
+        F.monotonically_increasing_id().alias("row_id"), *COLUMNS)
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts, with the row's number as their id."""
+    return docs.select(F.col("row_id").alias("doc_id"), "text")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group that shares four fifths of its five-word shingles."""
-    copies = similar_documents(docs, width=5, percent=80).where("doc_id <> component_id").select("doc_id")
-    return docs.select(*COLUMNS).join(copies, "doc_id", "left_anti")
+    groups = similar_documents(_by_row(docs), width=5, percent=80).withColumnRenamed("doc_id", "row_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).getField("row_id")
+    kept = groups.join(docs.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(first.alias("row_id"))
+    return docs.join(kept.select("row_id"), "row_id", "left_semi")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which benchmark passages make up less than a twentieth of the words."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.select(*COLUMNS).join(found.where(is_contaminated()).select("doc_id"), "doc_id", "left_anti")
+    found = find_contamination(_by_row(docs), read_table(spark, sf_dir, "benchmark"))
+    return docs.join(found.where(is_contaminated()).select(F.col("doc_id").alias("row_id")), "row_id", "left_anti")
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
