@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_job_dir
 from .wordarrays import NOT_ALPHANUMERIC, alphabet, find_words, run_hashes, slices
 
 WORD_LETTERS = alphabet(NOT_ALPHANUMERIC, fold_case=True)
@@ -142,6 +143,7 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+_COLUMNS = "doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>"
 _RESULT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()),
                      ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                      ("items", pa.list_(pa.string()))])
@@ -164,8 +166,17 @@ def _match(documents: DataFrame, matcher: ItemMatcher) -> DataFrame:
                     pa.array([[{"start": a, "end": b} for a, b in _merged(x)] for x in spans], _RESULT.field(2).type),
                     pa.array([sorted(x) for x in items], _RESULT.field(3).type)], schema=_RESULT)
 
-    return documents.select("doc_id", "text").mapInArrow(
-        matched, "doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>")
+    return documents.select("doc_id", "text").mapInArrow(matched, _COLUMNS)
+
+
+def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with the spans of several blocks merged where they meet."""
+    for batch in batches:
+        spans = [_merged([(s["start"], s["end"]) for s in row]) for row in batch["spans"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([
+            batch["doc_id"], batch["n_words"],
+            pa.array([[{"start": a, "end": b} for a, b in x] for x in spans], _RESULT.field(2).type),
+            batch["items"]], schema=_RESULT)
 
 
 def covered_words(spans: Column) -> Column:
@@ -187,13 +198,20 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = 13,
 
     Null or wordless documents have no words and no hits; items without id or
     words are ignored; repeated items count once. Items are taken in blocks of
-    about ``block_chars`` characters, so that an automaton always fits a task;
-    with more than one block, rows with the same ``doc_id`` come out as one.
+    about ``block_chars`` characters, so that an automaton always fits a task.
+    Every row gets its own result, also where a ``doc_id`` is repeated or null.
     """
     items = items.where(F.col("item_id").isNotNull()).select(
         F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = -(-size // block_chars) or 1
+    if blocks > 1:
+        # The rows are stored with their numbers, so that all blocks see the same ones.
+        folder = new_job_dir(documents.sparkSession, "contamination")
+        documents.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"),
+                         "text").write.parquet(folder)
+        stored = documents.sparkSession.read.parquet(folder)
+        documents = stored.select(F.col("row_id").alias("doc_id"), "text")
     parts = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
@@ -206,6 +224,8 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = 13,
         found = found.groupBy("doc_id").agg(
             F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        found = found.mapInArrow(_merge_spans, _COLUMNS).withColumnRenamed("doc_id", "row_id").join(
+            stored.select("row_id", "doc_id"), "row_id")
     return found.select("doc_id", "n_words", covered_words(F.col("spans")).alias("n_hit"), "spans", "items")
 
 
