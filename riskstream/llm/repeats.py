@@ -154,11 +154,14 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     it lies in 13 consecutive words that also stand together in a document with
     a smaller ``doc_id``, whatever happens to that document. ``kept`` is the
     rest, joined by single spaces. Null and short texts lose nothing; a null
-    text has no words. ``doc_id`` must be unique; rows without one are left out.
+    text has no words. ``doc_id`` must be unique where there is one; rows without
+    one are neither earlier nor later than others and keep all their words.
     """
     spark = documents.sparkSession
     # The filter also makes both joins below read the documents through one and the same exchange.
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    nameless = documents.where("doc_id is null")
+    documents = documents.where("doc_id is not null")
     stretches = documents.mapInArrow(_stretch_rows, "name long, content long, doc_id long, place long")
     shared = stretches.groupBy("name").agg(
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"),
@@ -177,4 +180,5 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     return (documents.join(found.select("doc_id", "repeats"), "doc_id", "left").join(edges, "doc_id", "left")
             .select("doc_id", "text", F.concat(*[F.coalesce(c, F.array().cast("array<long>"))
                                                  for c in ("repeats", "edges")]).alias("repeats"))
+            .unionByName(nameless.withColumn("repeats", F.array().cast("array<long>")))
             .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string"))
