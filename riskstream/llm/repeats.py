@@ -1,11 +1,11 @@
-"""Remove passages that an earlier document already has, found by recompression.
-
-Recompression rewrites a text in rounds: runs of one word become a symbol, then
-chosen pairs of neighbours become a symbol. Names are hashes of what a symbol
-stands for, and pairs are chosen by their names, so they are the same in every
-document and every task, and equal passages get equal symbols except at their
-edges. After two rounds the bounds between symbols depend on three words to
-either side, and every passage of 13 words without a run holds such a bound.
+"""Remove passages that an earlier document already has, found by anchoring.
+
+Some bounds between words serve as anchors. Two tests on the hashes of nearby
+words choose them, as two rounds of recompression would choose pairs to join,
+but no text is rewritten. A bound depends on three words to either side and is
+named by their hash, so equal passages have equal bounds except at their edges.
+Bounds near a run of one word are left out; a window without any bound is filed
+under the hash of its own words.
 
 Each window of words is filed under the bound inside it with the least name.
 Bounds that occur in several documents reveal repeats. Where the words around
