@@ -1,9 +1,9 @@
 """The user-card-device graph: connected components and risk propagation.
 
 Both algorithms iterate joins of an edge table with a node-value table.
-Each round's values are checkpointed to the shared checkpoint folder, so
-the plan does not grow with the number of rounds and a lost executor only
-recomputes the current round. Messages are combined with ``min``/``max``
+Each round's values are written to the shared folder, so the plan does not
+grow with the number of rounds and a lost executor only recomputes the
+current round. Messages are combined with ``min``/``max``
 aggregates, which Spark pre-combines map-side, so a node with a huge degree
 (a device shared by thousands of users) never has its messages gathered in
 one task.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_once
+from ..session import StoredRounds, checkpoint_once
 
 
 def entity_edges(transactions: DataFrame) -> DataFrame:
@@ -53,14 +53,15 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     into a star around its smallest node in a number of rounds that grows with
     the logarithm of the component's size, not with the length of its paths.
     """
-    now = checkpoint_once(edges.where("a <> b").select(
+    rounds = StoredRounds(edges.sparkSession, "components")
+    now = rounds.store(edges.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while not _all_stars(now):
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
-        now = checkpoint_once(
+        now = rounds.store(
             large.join(lowest, "a").select(F.explode(F.array(
                 F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
             .select("e.a", "e.b").where("a <> b").distinct())

@@ -89,6 +89,28 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+class StoredRounds:
+    """Results of a loop's rounds, each written to the shared folder and read again.
+
+    The files of a round are removed once the next round, which read them, is
+    complete; a reader of an earlier round's result must not outlive that.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark, self.folder, self.n = spark, new_job_dir(spark, job), 0
+
+    def _path(self, n: int) -> str:
+        return f"{self.folder}/round={n}"
+
+    def store(self, df: DataFrame) -> DataFrame:
+        self.n += 1
+        df.write.parquet(self._path(self.n))
+        if self.n > 1:
+            old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path(self.n - 1))
+            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        return self.spark.read.schema(df.schema).parquet(self._path(self.n))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``Dataset.checkpoint()`` has a reliable folder to write to."""
     base = shared_dir(spark)
