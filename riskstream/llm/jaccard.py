@@ -1,10 +1,11 @@
 """Exact word-shingle Jaccard join of all documents, with signature trees.
 
 Comparing every tree node with every other would grow with the square of the
-corpus, so documents are first routed to the forest's trees. A document's
-shingles are dealt into numbered parts by hash. Two sets that are similar
-enough differ in fewer shingles than there are parts, hence agree on a whole
-part; documents joined by agreeing parts form a group, and every link lies
+corpus, so documents are first routed to the forest's trees. In any order of
+all shingles, two sets that are similar enough share one of their first few.
+Each document is therefore sent to as many of its shingles as that takes, the
+least shared ones first, so that common passages don't bring unlike documents
+together. Documents joined by such shingles form a group, and every link lies
 within a group.
 
 Each group is a signature tree. A node holds the OR of its documents' token
@@ -21,18 +22,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import smallest_reachable
 from ..session import new_job_dir
-from .wordarrays import WHITE_SPACE, alphabet, find_words, mix64, pair_hash, run_hashes, slices
+from .wordarrays import WHITE_SPACE, alphabet, find_words, mix64, run_hashes, slices
 
 _LETTERS = alphabet(WHITE_SPACE, fold_case=True)
 _FANOUT = 8
 _BITMAP_WORDS = 64       # 4,096 bits for each document or node
 _UNIT_SHINGLES = 1_000_000
 _BATCH_PAIRS = 1 << 13
+_SPREAD_SLOTS = 1 << 22  # one byte each: how shared the shingles of a slot are, whatever the corpus' size
 
 
 class ShingleSets(NamedTuple):
@@ -66,51 +69,77 @@ def size_classes(percent: int, upto: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def part_count(percent: int, largest: int) -> int:
-    """Into how many parts to deal sets of up to ``largest`` shingles.
+def routes_needed(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many of its first shingles each set must be sent to.
 
-    Similar sets differ in at most d shingles, so that with d + 1 parts one
-    part must agree.
+    A similar set shares at least ``percent`` per cent of the shingles, so
+    that it can't miss more than one fewer than these.
     """
-    return (100 - percent) * 2 * largest // (100 + percent) + 1
+    return np.where(sizes > 0, sizes - (percent * sizes + 99) // 100 + 1, 0)
 
 
-def _routes(width: int, percent: int):
-    """Per document: size and hash of its shingle set, and a hash of each part in both size classes."""
+def _firsts(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Positions of the first ``counts[i]`` entries of each run that starts at ``first[i]``."""
+    return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def _held(width: int, percent: int):
+    """The shingles that routes may use, by hash order alone, and how many documents of a slice hold each."""
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch):
+                sets = shingle_sets(rows["text"], width)
+                sizes = np.diff(sets.first)
+                # Half as many again, as shared ones will give way to others.
+                counts = np.minimum(sizes, routes_needed(sizes, percent) * 3 // 2)
+                name, n = np.unique(sets.hash[_firsts(sets.first[:-1], counts)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(n)], names=["shingle", "n"])
+
+    return held
+
+
+def _spread_table(documents: DataFrame, width: int, percent: int, folder: str) -> np.ndarray:
+    """How shared shingles are, in doublings of the number of documents, by slot of a table of fixed size.
+
+    It only sets the order in which shingles are tried, so that shingles in
+    one slot may pass for each other. If more than a third of the slots would
+    be taken, the least shared shingles are left out.
+    """
+    spark = documents.sparkSession
+    (documents.select("text").mapInArrow(_held(width, percent), "shingle long, n long")
+     .groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
+     .groupBy(F.col("shingle").bitwiseAND(F.lit(_SPREAD_SLOTS - 1)).cast("int").alias("slot"))
+     .agg(F.floor(F.log2(F.max("n"))).cast("byte").alias("level")).write.parquet(f"{folder}/spread"))
+    taken = spark.read.parquet(f"{folder}/spread")
+    slots, least = 0, 0
+    for level, n in sorted(taken.groupBy("level").count().collect(), reverse=True):
+        slots += n
+        if slots > _SPREAD_SLOTS // 3:
+            break
+        least = level
+    rows = taken.where(F.col("level") >= least).toArrow()
+    table = np.zeros(_SPREAD_SLOTS, np.uint8)
+    table[rows["slot"].to_numpy()] = rows["level"].to_numpy()
+    return table
+
+
+def _routes(width: int, percent: int, spread: Broadcast):
+    """Per document: size and hash of its shingle set, and the shingles it is sent to."""
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts_of: dict[int, int] = {}
         for batch in batches:
             for rows in slices(batch):
                 sets = shingle_sets(rows["text"], width)
                 sizes = np.diff(sets.first)
                 whole = run_hashes(sets.hash, sets.first[:-1], sets.first[1:]).view(np.int64)
-                bounds = size_classes(percent, int(sizes.max(initial=1)) + 1)
-                text = np.repeat(np.arange(len(sizes)), sizes)
-                keys, owners = [], []
-                for step in (0, 1):
-                    level = np.searchsorted(bounds, sizes, "right") - 1 + step
-                    for c in np.unique(level[sizes > 0]).tolist():
-                        if c not in parts_of:
-                            limits = size_classes(percent, int(bounds[-1]) * 2)
-                            parts_of[c] = part_count(percent, int(limits[c + 1]) - 1)
-                    parts = np.where(sizes > 0, np.array([parts_of.get(c, 0) for c in level.tolist()], np.int64), 0)
-                    first = np.concatenate([[0], np.cumsum(parts)])
-                    place = first[text] + (sets.hash % np.maximum(parts[text], 1).astype(np.uint64)).astype(np.int64)
-                    # Order within a part doesn't matter, so its hash is a sum.
-                    total = np.zeros(first[-1], np.uint64)
-                    np.add.at(total, place, mix64(sets.hash + np.uint64(0x632BE59BD9B4E019)))
-                    owner = np.repeat(np.arange(len(sizes)), parts)
-                    number = np.arange(first[-1]) - first[owner]
-                    keys.append(pair_hash(total, (level[owner] * (1 << 32) + number).astype(np.uint64)))
-                    owners.append(owner)
-                owner = np.concatenate(owners)
-                order = np.argsort(owner, kind="stable")
-                found = np.concatenate(keys).view(np.int64)[order]
-                ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(sizes)))])
+                level = spread.value[(sets.hash & np.uint64(_SPREAD_SLOTS - 1)).astype(np.int64)]
+                order = np.lexsort((level, np.repeat(np.arange(len(sizes)), sizes)))  # then by hash, as sets are sorted
+                counts = routes_needed(sizes, percent)
+                found = sets.hash[order][_firsts(sets.first[:-1], counts)].view(np.int64)
+                ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"].cast(pa.int64()), pa.array(sizes), pa.array(whole),
-                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found))],
-                    names=["doc_id", "n_shingles", "set_id", "parts"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(found))],
+                    names=["doc_id", "n_shingles", "set_id", "routes"])
 
     return routed
 
@@ -238,16 +267,17 @@ def tree_links(tree: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, percent:
 
 
 def _unit_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The texts' shingle sets, as bytes beside their unit and document."""
+    """The texts' shingle sets, as bytes beside their unit and document; texts of other sets under a repeated id go."""
     for batch in batches:
         for rows in slices(batch):
             sets = shingle_sets(rows["text"], width)
+            whole = run_hashes(sets.hash, sets.first[:-1], sets.first[1:]).view(np.int64)
             data = sets.hash.tobytes()
             found = pa.RecordBatch.from_arrays(
                 [rows["unit"], rows["doc_id"],
                  pa.array([data[8 * a:8 * b] for a, b in zip(sets.first[:-1], sets.first[1:], strict=True)], pa.binary())],
                 names=["unit", "doc_id", "shingles"])
-            yield found.filter(pa.array(np.diff(sets.first) > 0))
+            yield found.filter(pa.array((np.diff(sets.first) > 0) & (whole == rows["set_id"].to_numpy())))
 
 
 def _linked(width: int, percent: int):
@@ -294,25 +324,28 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     fewer. Two documents link when their sets' intersection is at least
     ``percent`` per cent of their union; ``component_id`` is the smallest
     ``doc_id`` that links lead to. Null, empty and wordless texts have an empty
-    set and link with nothing. Equal sets are compared once.
+    set and link with nothing. Equal sets are compared once. Each row of a
+    repeated ``doc_id`` is grouped by its own text; a row without one only
+    joins the group of documents with an equal set.
     """
     spark = documents.sparkSession
     folder = new_job_dir(spark, "jaccard")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    documents.mapInArrow(_routes(width, percent),
-                         "doc_id long, n_shingles long, set_id long, parts array<long>").write.parquet(f"{folder}/sets")
+    spread = spark.sparkContext.broadcast(_spread_table(documents, width, percent, folder))
+    documents.mapInArrow(_routes(width, percent, spread),
+                         "doc_id long, n_shingles long, set_id long, routes array<long>").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    # One document stands for all with its set; neighbours in a part's order tie its sets together.
+    # One document stands for all with its set; the least set sent to a shingle ties the others to it.
     leads = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("lead"),
                                                                F.min("n_shingles").alias("size"))
-    agreeing = sets.where("n_shingles > 0").select(F.explode("parts").alias("part"), "set_id")
-    hubs = agreeing.groupBy("part").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z")).where("a < z")
-    ties = agreeing.join(hubs, "part").where("set_id <> a").select("a", F.col("set_id").alias("b")).distinct()
+    sent = sets.select(F.explode("routes").alias("shingle"), "set_id")
+    hubs = sent.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z")).where("a < z")
+    ties = sent.join(hubs, "shingle").where("set_id <> a").select("a", F.col("set_id").alias("b")).distinct()
     groups = smallest_reachable(ties)
 
     # A tree with too many shingles for one task is cut by size class, then into pairs of chunks.
-    members = groups.join(leads, groups.node == leads.set_id).select("root", "lead", "size")
+    members = groups.join(leads, groups.node == leads.set_id).select("root", "set_id", "lead", "size")
     bounds = F.array(*[F.lit(int(b)) for b in size_classes(percent, 1 << 31)])
     level = F.size(F.filter(bounds, lambda b: b <= F.col("size")))
     whole = members.groupBy("root").agg((F.sum("size") <= _UNIT_SHINGLES).alias("whole"))
@@ -323,11 +356,11 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     own = F.pmod(F.xxhash64("lead"), F.col("chunks")).cast("int")
     members = members.join(chunks, ["root", "level"]).withColumn("chunks", F.when(F.col("whole"), 1).otherwise(F.col("chunks")))
     members = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    members = members.select(F.col("lead").alias("doc_id"), F.xxhash64(
+    members = members.select(F.col("lead").alias("doc_id"), "set_id", F.xxhash64(
         "root", "level", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
 
     # Texts move to their units, as they take less room than their shingles.
-    units = (documents.join(members, "doc_id").select("unit", "doc_id", "text")
+    units = (documents.join(members, "doc_id").select("unit", "doc_id", "set_id", "text")
              .repartition("unit").sortWithinPartitions("unit"))
     links = units.mapInArrow(_linked(width, percent), "a long, b long")
     roots = smallest_reachable(links)
