@@ -4,7 +4,8 @@ The automaton of all test items accepts exactly the word sequences that occur
 in some item. A document's words are streamed through it; after each word its
 state tells the longest passage, ending there, that also stands in an item.
 Every stretch of ``window`` item words found this way is a hit, as is a whole
-item that has fewer words.
+item that has fewer words. Documents that hits cover too far are dropped;
+from the others, passages that are too long are cut out.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -149,16 +151,14 @@ _RESULT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()),
                      ("items", pa.list_(pa.string()))])
 
 
-def _match(documents: DataFrame, matcher: ItemMatcher) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(matcher)
-
+def _match(documents: DataFrame, matcher: Broadcast) -> DataFrame:
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 words = find_words(part["text"], WORD_LETTERS)
                 spans: list[list] = [[] for _ in range(part.num_rows)]
                 items: list[set] = [set() for _ in range(part.num_rows)]
-                for i, start, end, names in shared.value.search(words.hash, words.first):
+                for i, start, end, names in matcher.value.search(words.hash, words.first):
                     spans[i].append((start, end))
                     items[i] |= names
                 yield pa.RecordBatch.from_arrays([
@@ -198,30 +198,35 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = 13,
 
     Null or wordless documents have no words and no hits; items without id or
     words are ignored; repeated items count once. Items are taken in blocks of
-    about ``block_chars`` characters, so that an automaton always fits a task.
-    Every row gets its own result, also where a ``doc_id`` is repeated or null.
+    about ``block_chars`` characters, one automaton at a time, so that it
+    always fits the driver and a task. Every row gets its own result, also
+    where a ``doc_id`` is repeated or null.
     """
+    spark = documents.sparkSession
     items = items.where(F.col("item_id").isNotNull()).select(
         F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = -(-size // block_chars) or 1
-    if blocks > 1:
+
+    def matcher(block: int) -> Broadcast:
+        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
+        texts = zip(rows["item_id"].to_pylist(), rows["text"].to_pylist(), strict=True)
+        return spark.sparkContext.broadcast(ItemMatcher(list(texts), window))
+
+    if blocks == 1:
+        found = _match(documents, matcher(0))
+    else:
         # The rows are stored with their numbers, so that all blocks see the same ones.
-        folder = new_job_dir(documents.sparkSession, "contamination")
+        folder = new_job_dir(spark, "contamination")
         documents.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"),
-                         "text").write.parquet(folder)
-        stored = documents.sparkSession.read.parquet(folder)
-        documents = stored.select(F.col("row_id").alias("doc_id"), "text")
-    parts = []
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
-        parts.append(_match(documents, ItemMatcher(
-            list(zip(rows["item_id"].to_pylist(), rows["text"].to_pylist(), strict=True)), window)))
-    found = parts[0]
-    if blocks > 1:
-        for part in parts[1:]:
-            found = found.unionByName(part)
-        found = found.groupBy("doc_id").agg(
+                         "text").write.parquet(f"{folder}/rows")
+        stored = spark.read.parquet(f"{folder}/rows")
+        texts = stored.select(F.col("row_id").alias("doc_id"), "text")
+        for block in range(blocks):
+            shared = matcher(block)
+            _match(texts, shared).write.mode("append").parquet(f"{folder}/found")
+            shared.destroy()
+        found = spark.read.parquet(f"{folder}/found").groupBy("doc_id").agg(
             F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
         found = found.mapInArrow(_merge_spans, _COLUMNS).withColumnRenamed("doc_id", "row_id").join(
@@ -232,3 +237,44 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = 13,
 def is_contaminated(percent: int = 5) -> Column:
     """Whether hits make up at least ``percent`` of the words of a row of :func:`find_contamination`."""
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
+
+
+def cut_words(text: str, spans: list[tuple[int, int]], mark: str) -> str:
+    """The text with each span of words (start, end) replaced by ``mark``."""
+    words = find_words(pa.array([text]), WORD_LETTERS)
+    data, out, at = words.data.tobytes(), [], 0
+    for start, end in spans:
+        out += [data[at:words.start[start]], mark.encode()]
+        at = int(words.end[end - 1])
+    return b"".join([*out, data[at:]]).decode()
+
+
+def remove_contamination(documents: DataFrame, items: DataFrame, key: str, window: int = 13, percent: int = 5,
+                         longest: int = 12, mark: str = "\u2026") -> DataFrame:
+    """The documents without test items, in their own columns.
+
+    Documents go if hits make up at least ``percent`` per cent of their words.
+    In the others each run of more than ``longest`` hit words is replaced by
+    ``mark``; as it counts as a word, the text on both sides does not join up
+    to another passage. ``key`` names a column that is unique and never null.
+    Rows without hits, null texts among them, stay as they are.
+    """
+    found = find_contamination(documents.select(F.col(key).alias("doc_id"), "text"), items, window).where("n_hit > 0")
+    hits = found.select(F.col("doc_id").alias("_key"), is_contaminated(percent).alias("_bad"),
+                        F.filter("spans", lambda s: s.end - s.start > longest).alias("_spans"))
+    columns = documents.columns
+    rows = documents.join(hits, documents[key] == hits["_key"], "left").where(~F.coalesce("_bad", F.lit(False)))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = batch["_spans"].to_pylist()
+            at = [i for i, s in enumerate(spans) if s]
+            texts = batch["text"]
+            if at:
+                texts = texts.to_pylist()
+                for i in at:
+                    texts[i] = cut_words(texts[i], [(s["start"], s["end"]) for s in spans[i]], mark)
+                texts = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([texts if c == "text" else batch[c] for c in columns], names=columns)
+
+    return rows.select(*columns, "_spans").mapInArrow(cut, documents.schema)

@@ -4,8 +4,9 @@ The patterns find values that follow a telling name, cloud access keys and
 long hexadecimal strings. Their finds serve as labelled examples: for each
 kind a prefix tree of the examples is turned into a probabilistic automaton
 by merging states whose continuations agree statistically. The automata then
-score every other token that could be a credential, and those as likely as
-the examples are reported too.
+score every other token made of the characters that credentials have. Those
+as likely as the examples, and far likelier than as a piece of ordinary text,
+are reported too.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .wordarrays import slices
+from ..session import new_job_dir
+from .wordarrays import alphabet, slices, token_runs, utf8
 
 # kind, pattern, the group whose length counts, and its least length
 PATTERNS = (
@@ -34,8 +36,9 @@ KINDS = ("assign", "access", "hex", "format")
 # What must be present for a pattern to match at all; cheaper to look for.
 _HEX_RUN = re.compile(r"[0-9a-f]{24}")
 _NAMES = re.compile(r"(?ai:passw|secret|token|api_?key)")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_LONGEST_EXAMPLE = 128
+_TOKEN_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
+_TOKENS = alphabet(bytes(set(range(256)) - set(_TOKEN_BYTES)), fold_case=False)
+_EVIDENCE = math.log(1e6)  # how many times likelier as a credential than as text
 
 
 class Span(NamedTuple):
@@ -75,8 +78,18 @@ class FormatModel(NamedTuple):
             total += log_p
         return total / max(1, len(token))
 
-    def accepts(self, token: str) -> bool:
-        return len(token) >= self.shortest and self.likelihood(token) >= self.floor
+    def accepts(self, token: str, as_text: float) -> bool:
+        """Whether the token has the format; ``as_text`` is its log probability as ordinary text."""
+        mean = self.likelihood(token)
+        return len(token) >= self.shortest and mean >= self.floor and mean * len(token) - as_text >= _EVIDENCE
+
+    def best(self) -> np.ndarray:
+        """The highest log probability that each byte has in any state."""
+        out = np.full(256, -np.inf)
+        for moves in self.moves:
+            for c, (_, log_p) in moves.items():
+                out[ord(c)] = max(out[ord(c)], log_p)
+        return out
 
 
 class _Tree:
@@ -134,7 +147,7 @@ def learn_format(examples: list[str], confidence: float = 0.05) -> FormatModel |
     States are settled in breadth-first order: each is merged into the first
     settled state that it agrees with by the Hoeffding bound, or is settled.
     """
-    examples = [e[:_LONGEST_EXAMPLE] for e in examples if e]
+    examples = [e for e in examples if e]
     if not examples:
         return None
     tree, slack = _Tree(examples), math.sqrt(0.5 * math.log(2 / confidence))
@@ -163,36 +176,101 @@ def learn_format(examples: list[str], confidence: float = 0.05) -> FormatModel |
     return model._replace(floor=scores[len(scores) // 100])
 
 
-def all_spans(text: str, models: list[FormatModel]) -> list[Span]:
-    """Pattern matches and, apart from them, tokens of a learned format."""
-    base = pattern_spans(text)
-    found = list(base)
-    for m in _CANDIDATE.finditer(text) if models else ():
-        token = m.group()
-        if (not token.isalpha() and not token.isdigit()
-                and all(m.end() <= s.start or s.end <= m.start() for s in base)
-                and any(model.accepts(token) for model in models)):
-            found.append(Span(m.start(), m.end(), "format", m.start()))
-    return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
+class TextModel(NamedTuple):
+    """Log probability of each byte after each other one in ordinary text, ``log_p[before, byte]``."""
+
+    log_p: np.ndarray
+
+    @staticmethod
+    def pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' bytes, the pair that each one ends, as a number, and each text's bounds; a space stands before a text."""
+        data, bounds = utf8(texts)
+        before = np.empty(len(data), np.int64)
+        before[1:] = data[:-1]
+        before[bounds[:-1][bounds[:-1] < bounds[1:]]] = 0x20
+        return data, before * 256 + data, bounds
+
+
+def learn_text(documents: DataFrame) -> TextModel:
+    """Pairs of bytes counted over all documents; each pair counts one more, so that none is impossible."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            for part in slices(batch):
+                total += np.bincount(TextModel.pairs(part["text"])[1], minlength=1 << 16)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["pair", "n"])
+
+    rows = documents.select("text").mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.ones(1 << 16)
+    counts[rows["pair"].to_numpy()] += rows["n"].to_numpy()
+    counts = counts.reshape(256, 256)
+    return TextModel(np.log(counts / counts.sum(1, keepdims=True)))
 
 
-def labelled_credentials(documents: DataFrame, per_kind: int = 300) -> dict[str, list[str]]:
-    """Distinct credentials that the patterns find, at most ``per_kind`` of each kind, chosen by hash."""
+def format_spans(texts: pa.Array, models: list[FormatModel], plain: TextModel) -> Iterator[tuple[int, int, int]]:
+    """Tokens of a learned format, as text number, start and end in code points.
+
+    What a token can score at best, its bytes taken apart, is a sum over the
+    bytes; only tokens for which that would do are run through the automata.
+    A full stop at the end of a token ends a sentence.
+    """
+    data, pairs, bounds = TextModel.pairs(texts)
+    start, end = token_runs(data, bounds, _TOKENS)
+    for _ in range(3):
+        end = end - ((end > start) & (data[np.maximum(end, 1) - 1] == ord(".")))
+    as_text = np.concatenate([[0], np.cumsum(plain.log_p.reshape(-1)[pairs])])
+    size, possible = end - start, np.zeros(len(start), bool)
+    for model in models:
+        best = model.best()
+        known = np.isfinite(best)
+        total = np.concatenate([[0], np.cumsum(np.where(known, best, 0)[data])])
+        foreign = np.concatenate([[0], np.cumsum(~known[data])])
+        most = total[end] - total[start] + 1e-3  # a little room for rounding
+        possible |= ((size >= model.shortest) & (foreign[end] == foreign[start]) & (most >= model.floor * size)
+                     & (most - as_text[end] + as_text[start] >= _EVIDENCE))
+    at = np.flatnonzero(possible)
+    if not len(at):
+        return
+    place = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    owner = np.searchsorted(bounds, start[at], "right") - 1
+    for i, a, b in zip(owner.tolist(), start[at].tolist(), end[at].tolist(), strict=True):
+        token, score = data[a:b].tobytes().decode(), float(plain.log_p.reshape(-1)[pairs[a:b]].sum())
+        if any(model.accepts(token, score) for model in models):
+            yield i, int(place[a] - place[bounds[i]]), int(place[b] - place[bounds[i]])
+
+
+def all_spans(texts: pa.Array, models: list[FormatModel], plain: TextModel | None) -> list[list[Span]]:
+    """Per text: pattern matches and, apart from them, tokens of a learned format."""
+    found = [pattern_spans(t) if t else [] for t in texts.to_pylist()]
+    base = [list(s) for s in found]
+    for i, start, end in format_spans(texts, models, plain) if models else ():
+        if all(end <= s.start or s.end <= start for s in base[i]):
+            found[i].append(Span(start, end, "format", start))
+    return [sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind))) for spans in found]
+
+
+def labelled_credentials(documents: DataFrame, per_kind: int = 300, longest: int = 4096) -> dict[str, list[str]]:
+    """Distinct credentials that the patterns find: a sample of ``per_kind`` whole ones of each kind, chosen by hash.
+
+    Values of more than ``longest`` characters are found but not learned from.
+    """
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                found = {(s.kind, text[s.value:s.end][:_LONGEST_EXAMPLE])
-                         for text in part["text"].to_pylist() if text for s in pattern_spans(text)}
+                found = {(s.kind, text[s.value:s.end].rstrip(".")) for text in part["text"].to_pylist() if text
+                         for s in pattern_spans(text) if s.end - s.value <= longest}
                 yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.string()),
                                                   pa.array([v for _, v in found], pa.string())], names=["kind", "value"])
 
-    order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    rows = (documents.select("text").mapInArrow(values, "kind string, value string").distinct()
-            .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_kind)
-            .select("kind", "value").toArrow())
+    spark, folder = documents.sparkSession, new_job_dir(documents.sparkSession, "credentials")
+    documents.select("text").mapInArrow(values, "kind string, value string").distinct().write.parquet(folder)
+    found = spark.read.schema("kind string, value string").parquet(folder)
     out: dict[str, list[str]] = {}
-    for kind, value in sorted(zip(rows["kind"].to_pylist(), rows["value"].to_pylist(), strict=True)):
-        out.setdefault(kind, []).append(value)
+    for kind in KINDS[:3]:
+        rows = found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(per_kind).collect()
+        if rows:
+            out[kind] = sorted(r.value for r in rows)
     return out
 
 
@@ -204,15 +282,16 @@ def find_secrets(documents: DataFrame, credentials: dict[str, list[str]],
     the text with each credential replaced by ``[secret]``, the names before it
     kept. ``credentials`` are the labelled examples per kind from which formats
     are learned; without any, only the patterns apply. A null text has no
-    spans and stays null.
+    spans and stays null; repeated rows each get their own result.
     """
     models = [m for m in map(learn_format, credentials.values()) if m]
+    plain = learn_text(documents) if models else None
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "_searched"):
                 texts = part["_searched"].to_pylist()
-                spans = [all_spans(t, models) if t else [] for t in texts]
+                spans = all_spans(part["_searched"], models, plain)
                 yield pa.RecordBatch.from_arrays([
                     *(part[c] for c in carry),
                     pa.array([[{"start": s.start, "end": s.end, "kind": s.kind} for s in found] for found in spans],

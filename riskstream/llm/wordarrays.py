@@ -118,8 +118,8 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def find_words(texts: pa.Array, letters: Alphabet) -> Words:
-    data, bounds = utf8(texts)
+def token_runs(data: np.ndarray, bounds: np.ndarray, letters: Alphabet) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word in the bytes of texts that lie between ``bounds``."""
     n = len(data)
     inside = np.zeros(n + 2, bool)
     inside[1:-1] = letters.in_word[data]
@@ -128,7 +128,12 @@ def find_words(texts: pa.Array, letters: Alphabet) -> Words:
     cuts = bounds[1:-1]                  # a word never crosses from one text into the next
     opens[cuts] |= inside[1:][cuts]
     closes[cuts] |= inside[:-1][cuts]
-    start, end = np.flatnonzero(opens), np.flatnonzero(closes)
+    return np.flatnonzero(opens), np.flatnonzero(closes)
+
+
+def find_words(texts: pa.Array, letters: Alphabet) -> Words:
+    data, bounds = utf8(texts)
+    start, end = token_runs(data, bounds, letters)
     return Words(np.searchsorted(start, bounds), start, end,
                  run_hashes(letters.values[data], start, end), data)
 
