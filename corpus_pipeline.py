@@ -1,8 +1,8 @@
 """Prepare the documents table for language-model training, stage by stage.
 
 Texts of poor quality go, one document of each near-duplicate group stays,
-documents with benchmark passages go, credentials are blanked out, and what
-is left is encoded as tokens. Every stage reads what the one before it wrote.
+benchmark passages go, with the whole document where they make up much of it,
+credentials are blanked out, and what is left is encoded as tokens. Every stage reads what the one before it wrote.
 The first stage numbers its rows, and later ones remove rows by that number,
 since document ids may repeat or be missing.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskstream.llm.decontaminate import find_contamination, is_contaminated
+from riskstream.llm.decontaminate import remove_contamination
 from riskstream.llm.jaccard import similar_documents
 from riskstream.llm.pieces import encode_texts
 from riskstream.llm.quality import labelled_sample, score_quality, train
@@ -46,9 +46,8 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which benchmark passages make up less than a twentieth of the words."""
-    found = find_contamination(_by_row(docs), read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where(is_contaminated()).select(F.col("doc_id").alias("row_id")), "row_id", "left_anti")
+    """Documents in which benchmark passages make up less than a twentieth of the words, without these passages."""
+    return remove_contamination(docs, read_table(spark, sf_dir, "benchmark"), "row_id")
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
