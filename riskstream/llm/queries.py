@@ -17,9 +17,11 @@ from .pieces import encode_texts
 from .quality import labelled_sample, score_quality, train
 from .repeats import remove_repeats
 from .secrets import KINDS, find_secrets, labelled_credentials, span_list
+from .shards import shuffle_into_shards
 from .token_counts import count_tokens
 
 QUALITY_SAMPLE = 4000
+SHARDS = 24
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -89,3 +91,13 @@ def piece_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that share nine tenths of their three-word shingles: ``doc_id, n_shingles, component_id``."""
     return similar_documents(read_table(spark, base_dir, "documents"), width=3, percent=90)
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's shard and place in it, beside its size in bytes with a length field of eight and its checksum."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    documents = read_table(spark, base_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return shuffle_into_shards(documents, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
