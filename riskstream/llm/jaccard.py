@@ -2,11 +2,13 @@
 
 Comparing every tree node with every other would grow with the square of the
 corpus, so documents are first routed to the forest's trees. In any order of
-all shingles, two sets that are similar enough share one of their first few.
-Each document is therefore sent to as many of its shingles as that takes, the
-least shared ones first, so that common passages don't bring unlike documents
-together. Documents joined by such shingles form a group, and every link lies
-within a group.
+all shingles, two sets that are similar enough share one of their first few,
+and each further one that is looked at is shared as well or makes up for one
+that is not. Twice as many as needed are looked at, by hash order. Each set
+then drops half of them, those that most documents hold, and can still not
+miss a similar one. Shingles that no other document holds need not be sent
+anywhere, so that most documents end here. The others, joined by the shingles
+they are sent to, form groups, and every link lies within a group.
 
 Each group is a signature tree. A node holds the OR of its documents' token
 bitmaps and their range of sizes. Pairs of nodes are followed down from the
@@ -23,7 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import smallest_reachable
@@ -35,7 +37,8 @@ _FANOUT = 8
 _BITMAP_WORDS = 64       # 4,096 bits for each document or node
 _UNIT_SHINGLES = 1_000_000
 _BATCH_PAIRS = 1 << 13
-_SPREAD_SLOTS = 1 << 22  # one byte each: how shared the shingles of a slot are, whatever the corpus' size
+_SHARED_BITS = 1 << 26  # size of the table that tells most unshared shingles, whatever the corpus' size
+_BITMAP_BITS = 1 << 15  # of Spark's bitmap functions
 
 
 class ShingleSets(NamedTuple):
@@ -70,76 +73,61 @@ def size_classes(percent: int, upto: int) -> np.ndarray:
 
 
 def routes_needed(sizes: np.ndarray, percent: int) -> np.ndarray:
-    """How many of its first shingles each set must be sent to.
+    """How many of its first shingles each set must be sent to, so that it meets every similar set.
 
-    A similar set shares at least ``percent`` per cent of the shingles, so
-    that it can't miss more than one fewer than these.
+    A similar set holds at least ``percent`` per cent of the shingles, so that
+    it can't miss more than one fewer than these.
     """
     return np.where(sizes > 0, sizes - (percent * sizes + 99) // 100 + 1, 0)
 
 
-def _firsts(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Positions of the first ``counts[i]`` entries of each run that starts at ``first[i]``."""
-    return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+def _looked_at(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles that routes are chosen from, in hash order: their places, how many each set has, and may drop."""
+    sizes = np.diff(sets.first)
+    needed = routes_needed(sizes, percent)
+    counts = np.minimum(sizes, 2 * needed)
+    at = np.repeat(sets.first[:-1] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    return at, counts, counts - needed
 
 
 def _held(width: int, percent: int):
-    """The shingles that routes may use, by hash order alone, and how many documents of a slice hold each."""
+    """The shingles that routes are chosen from, and how many documents of a slice hold each."""
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch):
                 sets = shingle_sets(rows["text"], width)
-                sizes = np.diff(sets.first)
-                # Half as many again, as shared ones will give way to others.
-                counts = np.minimum(sizes, routes_needed(sizes, percent) * 3 // 2)
-                name, n = np.unique(sets.hash[_firsts(sets.first[:-1], counts)], return_counts=True)
+                name, n = np.unique(sets.hash[_looked_at(sets, percent)[0]], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(n)], names=["shingle", "n"])
 
     return held
 
 
-def _spread_table(documents: DataFrame, width: int, percent: int, folder: str) -> np.ndarray:
-    """How shared shingles are, in doublings of the number of documents, by slot of a table of fixed size.
+def _bit_table(shared: DataFrame) -> np.ndarray:
+    """A table of fixed size with a bit for each shared shingle; others may have the same bit."""
+    slot = F.col("shingle").bitwiseAND(F.lit(_SHARED_BITS - 1)) + 1
+    rows = shared.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toArrow()
+    table = np.zeros((_SHARED_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
+    for bucket, bits in zip(rows["bucket"].to_pylist(), rows["bits"].to_pylist(), strict=True):
+        table[bucket - 1] = np.frombuffer(bits, np.uint8)
+    return table.reshape(-1)
 
-    It only sets the order in which shingles are tried, so that shingles in
-    one slot may pass for each other. If more than a third of the slots would
-    be taken, the least shared shingles are left out.
-    """
-    spark = documents.sparkSession
-    (documents.select("text").mapInArrow(_held(width, percent), "shingle long, n long")
-     .groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
-     .groupBy(F.col("shingle").bitwiseAND(F.lit(_SPREAD_SLOTS - 1)).cast("int").alias("slot"))
-     .agg(F.floor(F.log2(F.max("n"))).cast("byte").alias("level")).write.parquet(f"{folder}/spread"))
-    taken = spark.read.parquet(f"{folder}/spread")
-    slots, least = 0, 0
-    for level, n in sorted(taken.groupBy("level").count().collect(), reverse=True):
-        slots += n
-        if slots > _SPREAD_SLOTS // 3:
-            break
-        least = level
-    rows = taken.where(F.col("level") >= least).toArrow()
-    table = np.zeros(_SPREAD_SLOTS, np.uint8)
-    table[rows["slot"].to_numpy()] = rows["level"].to_numpy()
-    return table
-
-
-def _routes(width: int, percent: int, spread: Broadcast):
-    """Per document: size and hash of its shingle set, and the shingles it is sent to."""
+
+def _routes(width: int, percent: int, table: Broadcast):
+    """Per document: size and hash of its shingle set, shingles that may be shared, and how many shared ones it may drop."""
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch):
                 sets = shingle_sets(rows["text"], width)
-                sizes = np.diff(sets.first)
                 whole = run_hashes(sets.hash, sets.first[:-1], sets.first[1:]).view(np.int64)
-                level = spread.value[(sets.hash & np.uint64(_SPREAD_SLOTS - 1)).astype(np.int64)]
-                order = np.lexsort((level, np.repeat(np.arange(len(sizes)), sizes)))  # then by hash, as sets are sorted
-                counts = routes_needed(sizes, percent)
-                found = sets.hash[order][_firsts(sets.first[:-1], counts)].view(np.int64)
-                ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+                at, counts, spare = _looked_at(sets, percent)
+                slot = (sets.hash[at] & np.uint64(_SHARED_BITS - 1)).astype(np.int64)
+                likely = table.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0
+                ends = np.concatenate([[0], np.cumsum(likely)])[np.concatenate([[0], np.cumsum(counts)])]
                 yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"].cast(pa.int64()), pa.array(sizes), pa.array(whole),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(found))],
-                    names=["doc_id", "n_shingles", "set_id", "routes"])
+                    [rows["doc_id"].cast(pa.int64()), pa.array(np.diff(sets.first)), pa.array(whole), pa.array(spare),
+                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(sets.hash[at][likely].view(np.int64)))],
+                    names=["doc_id", "n_shingles", "set_id", "spare", "shingles"])
 
     return routed
 
@@ -331,15 +319,22 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     spark = documents.sparkSession
     folder = new_job_dir(spark, "jaccard")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    spread = spark.sparkContext.broadcast(_spread_table(documents, width, percent, folder))
-    documents.mapInArrow(_routes(width, percent, spread),
-                         "doc_id long, n_shingles long, set_id long, routes array<long>").write.parquet(f"{folder}/sets")
+    (documents.select("text").mapInArrow(_held(width, percent), "shingle long, n long")
+     .groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1").write.parquet(f"{folder}/shared"))
+    shared = spark.read.parquet(f"{folder}/shared")
+    table = spark.sparkContext.broadcast(_bit_table(shared))
+    documents.mapInArrow(_routes(width, percent, table), "doc_id long, n_shingles long, set_id long, spare long, "
+                                                         "shingles array<long>").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     # One document stands for all with its set; the least set sent to a shingle ties the others to it.
     leads = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("lead"),
                                                                F.min("n_shingles").alias("size"))
-    sent = sets.select(F.explode("routes").alias("shingle"), "set_id")
+    most_shared = Window.partitionBy("set_id").orderBy(F.desc("n"), "shingle")
+    (sets.select("set_id", "spare", F.explode("shingles").alias("shingle")).distinct().join(shared, "shingle")
+     .withColumn("nth", F.row_number().over(most_shared)).where("nth > spare")
+     .select("shingle", "set_id").write.parquet(f"{folder}/sent"))
+    sent = spark.read.parquet(f"{folder}/sent")
     hubs = sent.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z")).where("a < z")
     ties = sent.join(hubs, "shingle").where("set_id <> a").select("a", F.col("set_id").alias("b")).distinct()
     groups = smallest_reachable(ties)
