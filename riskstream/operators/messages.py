@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json import STRICT, bare_non_finite, closed_object, is_json_object
+from ..functions.json import bare_non_finite, is_json_object, only_object
 from ..functions.time import format_utc, parse_iso_timestamp
 from ..schemas import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 
@@ -30,12 +30,13 @@ def parse_transactions(df: DataFrame, text_col: str = "json_str",
     numbers and booleans and ``labels`` takes the raw JSON of its value.
     A message that is not a JSON object yields a row of nulls and is kept.
     """
-    # Spark's permissive parser already yields all-null fields for null,
-    # empty, cut-off, non-JSON and non-object text, so one parse suffices.
     keep = list(keep or [])
-    parsed = F.from_json(closed_object(text_col), TRANSACTION_SCHEMA, {"mode": "PERMISSIVE", **STRICT})
     # A filter on the fields can't move below a generator, where it would parse the text once more.
-    return df.select(*keep, F.inline(F.array(parsed)))
+    parsed = df.select(*keep, F.col(text_col).alias("_text"), F.inline(F.array(only_object(text_col, TRANSACTION_SCHEMA))))
+    amount = F.col("amount")
+    # Of numbers in quotes only NaN counts; the parser takes infinities too.
+    quoted = (F.abs(amount) == float("inf")) & F.col("_text").rlike(r'"amount"\s*:\s*"')
+    return parsed.select(*keep, *[F.when(~quoted, amount).alias(c) if c == "amount" else F.col(c) for c in TRANSACTION_COLUMNS])
 
 
 def with_event_time(df: DataFrame) -> DataFrame:

@@ -73,13 +73,13 @@ def schema_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def field_null_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of parsed rows in which each transaction field is null."""
-    fields = [c for c in TRANSACTION_COLUMNS if c not in ("timestamp", "labels")] + ["ts"]
+    fields = [c for c in TRANSACTION_COLUMNS if c != "timestamp"] + ["ts"]
     p = parsed_with_meta(spark, base_dir)
     wide = p.agg(F.count(F.lit(1)).alias("rows"),
                  *[F.count(F.when(F.col(c).isNull(), True)).alias(c) for c in fields])
     stacked = wide.select("rows", F.explode(F.array(*[
         F.struct(F.lit(c).alias("field"), F.col(c).alias("nulls")) for c in fields])).alias("f"))
-    return stacked.select("f.field", "f.nulls", "rows", (F.col("f.nulls") / F.col("rows")).alias("null_share"))
+    return stacked.select("f.field", "f.nulls", "rows", F.try_divide("f.nulls", "rows").alias("null_share"))
 
 
 def late_event_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,11 +22,15 @@ ALERT_TOPIC = "transactions.alerts"
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic and the options to read it."""
+    """A Kafka topic and the options to read it.
+
+    A stream without a checkpoint starts with messages sent after it; to drain
+    a topic's backlog, set ``starting_offsets`` to ``earliest``.
+    """
 
     topic: str
     bootstrap_servers: str
-    starting_offsets: str = "earliest"
+    starting_offsets: str = "latest"
     options: dict[str, str] = field(default_factory=dict)
 
     def read_options(self) -> dict[str, str]:
@@ -77,8 +81,7 @@ def read_topic_stream(spark: SparkSession, source: KafkaTopic | LandedTopic,
 def read_topic_batch(spark: SparkSession, source: KafkaTopic | LandedTopic) -> DataFrame:
     """A topic's retained records as a batch DataFrame."""
     if isinstance(source, KafkaTopic):
-        opts = source.read_options()
-        opts.setdefault("endingOffsets", "latest")
+        opts = {"endingOffsets": "latest", **source.read_options(), "startingOffsets": "earliest"}
         return _from_kafka(spark.read.format("kafka").options(**opts).load())
     return read_table_files(spark, source.folder, source.name)
 

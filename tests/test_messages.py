@@ -102,3 +102,15 @@ def test_transaction_message_round_trip(spark, sf_small):
     bad = back.where(~F.col("orig_id").eqNullSafe(F.col("transaction_id"))
                      | ~F.col("orig_ts").eqNullSafe(F.col("ts")))
     assert bad.count() == 0
+
+
+def test_only_one_whole_object_counts(spark):
+    rows = _parse(spark, ['{"user_id":"u"}\n ', '{"user_id":"u"}{"b":2}', '{"user_id":"u"} x}', '{"user_id":"u"},{"b":2}',
+                          ' {"user_id":"u", "labels":[1,{"a":2}]} ', '{"user_id":"u"}]', '{"user_id":"u"},{}', "{'user_id':'u'}"])
+    assert [rows[i]["user_id"] for i in range(8)] == ["u", None, None, None, "u", None, None, None]
+    assert rows[4]["labels"] == '[1,{"a":2}]'
+
+
+def test_quoted_infinity_is_no_number(spark):
+    rows = _parse(spark, ['{"amount":"Infinity"}', '{"amount" : "-INF"}', '{"amount":Infinity}', '{"amount":1e3,"merchant":"\\"amount\\":\\""}'])
+    assert [rows[i]["amount"] for i in range(4)] == [None, None, float("inf"), 1000.0]
