@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from .plans import alert_jobs, graph_model_jobs, history_jobs, scoring_jobs, stream_jobs, topic_reports
+from .plans import alert_jobs, feedback_jobs, graph_model_jobs, history_jobs, scoring_jobs, stream_jobs, topic_reports
 from .session import build_session
 
-MODULES = [scoring_jobs, alert_jobs, history_jobs, topic_reports, stream_jobs, graph_model_jobs]
+MODULES = [scoring_jobs, alert_jobs, history_jobs, topic_reports, stream_jobs, graph_model_jobs, feedback_jobs]
 HELPERS = {"raw_records", "parsed_records", "scored_records", "parsed_with_meta", "kept", "stored",
            "alert_records", "valid_alert_records", "labelled_scores", "labelled_set", "train_model",
            "graph_transactions", "raw_topic", "alert_topic", "transactions_to_alerts", "not_nan", "sample_mask"}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json import bare_non_finite, is_json_object, only_object
 from ..functions.time import format_utc, parse_iso_timestamp
-from ..schemas import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from ..schemas import SCORED_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 
 # Wire format of the event time written into messages: UTC, microseconds, Z.
 MESSAGE_TIMESTAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
@@ -79,6 +79,14 @@ def encode_transactions(df: DataFrame, keep: list[str] | None = None) -> DataFra
     return df.select(*(keep or []), transaction_message(df).alias("value"))
 
 
+def scored_message(df: DataFrame) -> Column:
+    """One JSON message per scored row: the stored columns in order, times as UTC text, null fields left out."""
+    fields = [format_utc(F.col(c), MESSAGE_TIMESTAMP_PATTERN, df.sparkSession).alias(c) if c in ("ts", "ingest_ts") else F.col(c)
+              for c in SCORED_COLUMNS]
+    text = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
+    return bare_non_finite(text, ["amount", "base_score", "score"])
+
+
 def quarantine_reason(value: Column) -> Column:
     """Why a raw record cannot be parsed, or null for a JSON object."""
     text = value.cast("string")

@@ -13,16 +13,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import RECORD_SCHEMA, SCORED_COLUMNS
+from ..operators.history import history_tables, with_history
+from ..operators.messages import scored_message
+from ..schemas import LABEL_ROW_COLUMNS, RECORD_SCHEMA, SCORED_COLUMNS
 from ..session import new_job_dir
 from ..sources import versioned
 from ..sources.tables import ALERT_MESSAGES, TX_MESSAGES
-from ..sources.topics import LandedTopic, read_topic_stream
+from ..sources.topics import ALERT_TOPIC, SCORED_TOPIC, LandedTopic, LinesTopic, read_topic_stream
 from ..streaming import analytics as sa
 from ..streaming import pipelines as sp
 from ..streaming import stateful as ss
 from ..streaming.runner import AVAILABLE_NOW
 from . import REPORT_CLOCK
+from .history_jobs import latest_scored_rows, latest_verdicts
 
 _META = ["record_id", "kafka_ts", "kafka_partition", "kafka_offset"]
 
@@ -86,6 +89,49 @@ def alerts_to_label_queue(spark: SparkSession, base_dir: str, now: datetime | st
     return sp.read_label_queue_rows(spark, paths)
 
 
+def raw_to_label_queue(spark: SparkSession, base_dir: str, now: datetime | str | None = REPORT_CLOCK,
+                       out_root: str | None = None) -> DataFrame:
+    """The whole way from raw messages to the analysts' queue, which is read back.
+
+    The scoring job and the queueing job only share the published alerts. Run
+    again on the same ``out_root``, both go on from their checkpoints.
+    """
+    paths = sp.RunPaths(out_root or new_job_dir(spark, "raw_to_queue"))
+    sp.score_and_publish(spark, raw_topic(base_dir), paths, ALERT_TOPIC, now=now, alerts_only=True)
+    sp.append_label_queue(spark, LinesTopic(paths.output(ALERT_TOPIC)), paths, now=now)
+    queued = sp.read_label_queue_lines(spark, paths)
+    return queued.select(*[(F.col(c).try_cast("double") if c in ("amount", "score") else F.coalesce(c, F.lit(""))).alias(c)
+                           for c in LABEL_ROW_COLUMNS])
+
+
+def scored_topic_publish(spark: SparkSession, base_dir: str, now: datetime | str | None = REPORT_CLOCK,
+                         out_root: str | None = None) -> DataFrame:
+    """Every scored row stored in the table and published as a message; returns the rows with their messages."""
+    paths = sp.RunPaths(out_root or new_job_dir(spark, "scored_topic"))
+    sp.score_and_publish(spark, raw_topic(base_dir), paths, SCORED_TOPIC, now=now)
+    stored = sp.read_scored(spark, paths)
+    return stored.select(*stored.columns, scored_message(stored).alias("value"))
+
+
+def score_with_history_stream(spark: SparkSession, base_dir: str, max_files_per_batch: int | None = None,
+                              out_root: str | None = None) -> DataFrame:
+    """Score the live stream beside what is stored about each record's card and device.
+
+    The history is written down before the stream starts and stays the same
+    for the whole run, whatever is stored meanwhile.
+    """
+    root = out_root or new_job_dir(spark, "score_with_history")
+    snapshot = history_tables(latest_scored_rows(spark, base_dir, ["transaction_id", "card_id", "device_id", "amount"]),
+                              latest_verdicts(spark, base_dir))
+    for name, table in snapshot.items():
+        table.write.mode("ignore").parquet(f"{root}/history/{name}")  # a restarted run keeps its history
+    frozen = {name: spark.read.parquet(f"{root}/history/{name}") for name in snapshot}
+    topic = LandedTopic(base_dir, TX_MESSAGES, max_files_per_batch)
+    scored = sp.scored_stream(read_topic_stream(spark, topic, RECORD_SCHEMA))
+    sa.run(spark, [sa.write_append(with_history(scored, frozen), f"{root}/scored", f"{root}/_checkpoints/scored")])
+    return spark.read.parquet(f"{root}/scored")
+
+
 def console_preview(spark: SparkSession, base_dir: str, rows: int = 5,
                     now: datetime | str | None = REPORT_CLOCK, out_root: str | None = None) -> DataFrame:
     """Print up to ``rows`` untruncated scored rows per micro-batch; the rows

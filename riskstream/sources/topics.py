@@ -18,6 +18,7 @@ from .tables import read_table_files, stream_table
 
 RAW_TOPIC = "transactions.raw"
 ALERT_TOPIC = "transactions.alerts"
+SCORED_TOPIC = "transactions.scored"
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,13 @@ class LandedTopic:
     max_files_per_trigger: int | None = None
 
 
+@dataclass(frozen=True)
+class LinesTopic:
+    """A folder of JSON lines that a stream publishes to in place of a topic; records have a ``value`` only."""
+
+    folder: str
+
+
 def _from_kafka(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("topic"),
@@ -70,9 +78,12 @@ def _from_kafka(df: DataFrame) -> DataFrame:
     )
 
 
-def read_topic_stream(spark: SparkSession, source: KafkaTopic | LandedTopic,
+def read_topic_stream(spark: SparkSession, source: KafkaTopic | LandedTopic | LinesTopic,
                       schema: T.StructType | None = None) -> DataFrame:
     """A topic as a streaming DataFrame of records."""
+    if isinstance(source, LinesTopic):
+        return spark.readStream.format("text").option("lineSep", "\n").load(source.folder).select(
+            F.col("value").cast("binary").alias("value"))
     if isinstance(source, KafkaTopic):
         return _from_kafka(spark.readStream.format("kafka").options(**source.read_options()).load())
     return stream_table(spark, source.folder, source.name, schema, source.max_files_per_trigger)

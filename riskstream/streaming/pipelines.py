@@ -22,7 +22,7 @@ from ..operators import label_queue as lq
 from ..operators import messages as msg
 from ..operators import scoring as sc
 from ..schemas import ALERT_COLUMNS, SCORED_COLUMNS
-from ..sources.topics import KafkaTopic, LandedTopic, kafka_write_options, read_topic_stream
+from ..sources.topics import KafkaTopic, LandedTopic, LinesTopic, kafka_write_options, read_topic_stream
 from .runner import AVAILABLE_NOW, RunResult, run_queries, with_trigger
 
 
@@ -116,6 +116,24 @@ def start_alert_sink(scored: DataFrame, paths: RunPaths, threshold: float = 1.0,
     return with_trigger(writer.queryName(f"alerts_{paths.run_id or 'main'}"), trigger).start()
 
 
+def start_message_sink(messages: DataFrame, paths: RunPaths, topic: str, kafka: KafkaTopic | None = None,
+                       trigger: str | None = AVAILABLE_NOW) -> StreamingQuery:
+    """Publish a ``value`` column to Kafka, or as lines in the run's folder named ``topic``.
+
+    Readers of the folder see each message once, also after a failure, since
+    they go by the sink's log of finished batches.
+    """
+    ckpt = paths.checkpoint(topic)
+    if kafka is not None:
+        writer = messages.select("value").writeStream.format("kafka").options(
+            **kafka_write_options(kafka.topic, kafka.bootstrap_servers, ckpt))
+    else:
+        ensure_resumable(messages.sparkSession, paths.output(topic), ckpt)
+        writer = (messages.select("value").writeStream.format("text").option("lineSep", "\n")
+                  .option("path", paths.output(topic)).option("checkpointLocation", ckpt))
+    return with_trigger(writer.queryName(f"{topic}_{paths.run_id or 'main'}"), trigger).start()
+
+
 def start_console_preview(df: DataFrame, checkpoint: str, rows: int = 5,
                           trigger: str | None = AVAILABLE_NOW, name: str = "preview") -> StreamingQuery:
     """Print up to ``rows`` untruncated rows of each micro-batch.
@@ -169,6 +187,22 @@ def score_and_alert(spark: SparkSession, source: KafkaTopic | LandedTopic, paths
     return run_queries(spark, queries, run_seconds)
 
 
+def score_and_publish(spark: SparkSession, source: KafkaTopic | LandedTopic, paths: RunPaths, topic: str,
+                      now: datetime | str | None = None, alerts_only: bool = False, kafka: KafkaTopic | None = None,
+                      trigger: str | None = AVAILABLE_NOW, run_seconds: float | None = None) -> RunResult:
+    """Store every scored row and publish each as a message, or the alerts only; one failure stops both."""
+    scored = scored_stream(read_topic_stream(spark, source), now=now)
+    messages = (al.encode_alerts(al.select_alerts(scored)) if alerts_only
+                else scored.select(msg.scored_message(scored).alias("value")))
+    queries = [start_scored_sink(scored, paths, trigger)]
+    try:
+        queries.append(start_message_sink(messages, paths, topic, kafka, trigger))
+    except BaseException:
+        queries[0].stop()
+        raise
+    return run_queries(spark, queries, run_seconds)
+
+
 def read_scored(spark: SparkSession, paths: RunPaths) -> DataFrame:
     """The scored table a run wrote (through the sink log: committed files only)."""
     df = spark.read.parquet(paths.output("scored"))
@@ -191,7 +225,7 @@ def label_queue_stream(records: DataFrame, now: datetime | str | None = None) ->
     return rows.select(*rows.columns, lq.label_line(*[F.col(c) for c in lq.LABEL_ROW_COLUMNS]).alias("line"))
 
 
-def append_label_queue(spark: SparkSession, source: KafkaTopic | LandedTopic, paths: RunPaths,
+def append_label_queue(spark: SparkSession, source: KafkaTopic | LandedTopic | LinesTopic, paths: RunPaths,
                        now: datetime | str | None = None, trigger: str | None = AVAILABLE_NOW,
                        run_seconds: float | None = None) -> RunResult:
     """Append one CSV line (no header) per valid alert to the queue folder.
