@@ -64,10 +64,16 @@ def latest_scored_rows(scored: DataFrame, columns: list[str] | None = None) -> D
     return latest.select(*[c for c in SCORED_COLUMNS if c in wanted or c in ("transaction_id", "ingest_ts")])
 
 
-_ALERT_KEYS = T.StructType([T.StructField("transaction_id", T.VariantType()),
+ALERT_KEYS = T.StructType([T.StructField("transaction_id", T.VariantType()),
                             T.StructField("score", T.DoubleType())])
 
 
+def written_alert_id(parsed: Column) -> Column:
+    """The transaction id of an alert parsed by ``ALERT_KEYS``, if it is a JSON string."""
+    written = parsed.getField("transaction_id")
+    return F.when(F.schema_of_variant(written) == "STRING", F.try_variant_get(written, "$", "string"))
+
+
 def dedupe_alerts(valid: DataFrame) -> DataFrame:
     """One row per alerted transaction id: earliest record and its copies.
 
@@ -77,10 +83,8 @@ def dedupe_alerts(valid: DataFrame) -> DataFrame:
     written as JSON strings count.
     """
     keyed = valid.select("record_id", "kafka_ts",
-                         F.from_json(F.col("value"), _ALERT_KEYS).alias("_a"))
-    written = F.col("_a.transaction_id")
-    text = F.when(F.schema_of_variant(written) == "STRING", F.try_variant_get(written, "$", "string"))
-    keyed = keyed.select("record_id", "kafka_ts", text.alias("transaction_id"), "_a.score")
+                         F.from_json(F.col("value"), ALERT_KEYS).alias("_a"))
+    keyed = keyed.select("record_id", "kafka_ts", written_alert_id(F.col("_a")).alias("transaction_id"), "_a.score")
     first = _first_by(keyed.where(F.col("transaction_id").isNotNull()), "transaction_id",
                       ["kafka_ts", "record_id"], ["score"], [F.count(F.lit(1)).alias("copies")])
     return first.select("transaction_id", "record_id", F.col("kafka_ts").alias("first_kafka_ts"),

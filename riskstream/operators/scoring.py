@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.time import timestamp_literal
+from ..functions.time import MICROS_PER_DAY, timestamp_literal
 from ..schemas import SCORED_COLUMNS
 
 
@@ -81,6 +81,28 @@ def score_columns(amount: Column, is_high_risk_country: Column,
     }
 
 
+def score_by_parameters() -> Column:
+    """The score of rows that carry a rule set's parameters in columns of these names."""
+    amount = F.col("amount")
+    base = F.when(amount.isNull(), F.lit(0.0)).otherwise(F.least("base_cap", amount / F.col("amount_scale")))
+    large = F.when(amount > F.col("large_above"), F.lit(1)).otherwise(F.lit(0))
+    return F.round(base + high_risk_flag(F.col("is_high_risk_country")) * F.col("risk_weight") + large * F.col("large_weight"), 3)
+
+
+def rules_by_day(days: DataFrame, rule_sets: DataFrame) -> DataFrame:
+    """The rule version in force when each ``day`` (UTC) began, with its parameters.
+
+    It is the one with the latest ``valid_from`` by then, the highest number
+    on a tie; days before all versions take the earliest one.
+    """
+    start = F.timestamp_micros(F.unix_date("day") * F.lit(MICROS_PER_DAY))
+    rule = F.struct(F.unix_micros("valid_from").alias("since"), "rule_version", *RULE_PARAMETERS)
+    current = days.join(rule_sets, F.col("valid_from") <= start).groupBy("day").agg(F.max(rule).alias("_current"))
+    first = rule_sets.agg(F.min(rule).alias("_first"))
+    return (days.withColumn("_one", F.lit(1)).join(first.withColumn("_one", F.lit(1)), "_one").join(current, "day", "left")
+            .select("day", F.coalesce("_current", "_first").alias("_rule")).select("day", "_rule.*").drop("since"))
+
+
 def with_ingest_time(df: DataFrame, now: datetime | str | None = None) -> DataFrame:
     """Add ``ingest_ts``: ``now`` if given, else the time of the (micro-)batch."""
     return df.withColumn("ingest_ts", timestamp_literal(now))

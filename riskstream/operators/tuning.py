@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .scoring import DEFAULT_RULES, RULE_PARAMETERS, Rules
+from .scoring import DEFAULT_RULES, RULE_PARAMETERS, Rules, score_by_parameters
 
 WEIGHTS = (0.2, 0.4, 0.6, 0.8, 1.0)
 LARGE_ABOVE = tuple(range(500, 1501, 100))
@@ -28,17 +28,14 @@ def f1_of_rules(cases: DataFrame, rules: list[Rules]) -> DataFrame:
     ``heldout``. Cases that rules can't tell apart are counted first, so that
     each kind is scored once. F1 is null without frauds and alerts.
     """
-    risk = F.coalesce("is_high_risk_country", F.lit(False)).cast("int").alias("risk")
+    risk = F.coalesce("is_high_risk_country", F.lit(False)).alias("is_high_risk_country")
     kinds = cases.groupBy("amount", risk, "label", "heldout").agg(F.count(F.lit(1)).alias("n"))
     schema = "place int, " + ", ".join(f"{p} double" for p in RULE_PARAMETERS)
     table = cases.sparkSession.createDataFrame(
         [(i, *(float(getattr(r, p)) for p in RULE_PARAMETERS)) for i, r in enumerate(rules)], schema)
     # Every rule set meets every kind; the rule sets are few and go to all tasks.
     tried = kinds.withColumn("_all", F.lit(1)).join(F.broadcast(table.withColumn("_all", F.lit(1))), "_all")
-    base = F.when(F.col("amount").isNull(), 0.0).otherwise(F.least("base_cap", F.col("amount") / F.col("amount_scale")))
-    large = F.when(F.col("amount") > F.col("large_above"), 1).otherwise(0)
-    score = F.round(base + F.col("risk") * F.col("risk_weight") + large * F.col("large_weight"), 3)
-    alert = (score >= F.col("alert_threshold")).cast("int")
+    alert = (score_by_parameters() >= F.col("alert_threshold")).cast("int")
 
     def f1(part):
         right = F.sum(F.when(part, 2 * alert * F.col("label") * F.col("n")).otherwise(0))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_date
-from ..operators import erasure, history, tuning
+from ..operators import alerts as al
+from ..operators import erasure, history, repair, summaries, tuning
 from ..operators import label_queue as lq
 from ..operators import messages as msg
 from ..operators import scoring as sc
@@ -17,7 +19,9 @@ from ..operators.model import heldout_mask
 from ..session import new_job_dir
 from ..sources import snapshots
 from ..sources.tables import ALERT_MESSAGES, RULE_SETS, SCORED_ROWS, TX_MESSAGES, VERDICTS, read_table
+from . import REPORT_CLOCK
 from .history_jobs import latest_scored_rows, latest_verdicts
+from .scoring_jobs import raw_records
 from .topic_reports import kept
 
 
@@ -85,3 +89,64 @@ def erase_user_data(spark: SparkSession, base_dir: str, user_id: str = "user_1",
     left = {n: t.where(~F.col("_erase")).select(*tables[n].columns) for n, t in marked.items()}
     snapshots.commit_tables({**left, "deletion_log": reduce(DataFrame.unionByName, log)}, store)
     return snapshots.read_tables(spark, store)["deletion_log"]
+
+
+def refresh_merchant_summaries(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Daily summary per merchant, brought up to date instalment by instalment: the stored rows, then each broker day."""
+    store, folder = store or new_job_dir(spark, "merchant_summaries"), new_job_dir(spark, "scored_by_day")
+    live = sc.score(msg.parse_records(raw_records(spark, base_dir), keep=["kafka_ts"]), keep=["kafka_ts"])
+    live.select(*summaries.READ, utc_date("kafka_ts").cast("string").alias("instalment")).write.partitionBy("instalment").parquet(folder)
+    arrived = spark.read.schema("merchant string, ts timestamp, card_id string, amount double, score double, instalment string").parquet(folder)
+    summaries.add_instalment(read_table(spark, base_dir, SCORED_ROWS), "stored", store)
+    for row in arrived.select("instalment").distinct().orderBy("instalment").collect():  # one a day
+        summaries.add_instalment(arrived.where(F.col("instalment") == row.instalment), row.instalment, store)
+    return summaries.read_summary(spark, store)
+
+
+def common_point_of_compromise(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merchants and days whose cards turned fraudulent later more often than other cards used that day."""
+    rows = latest_scored_rows(spark, base_dir, ["transaction_id", "ts", "card_id", "merchant"]).where(
+        "ts is not null and card_id is not null").withColumn("day", utc_date("ts"))
+    fraud = latest_verdicts(spark, base_dir).where("verdict = 'fraud'").select("transaction_id")
+    turned = rows.join(fraud, "transaction_id").groupBy("card_id").agg(F.min("day").alias("turned"))
+    uses = rows.select("merchant", "day", "card_id").distinct().join(turned, "card_id", "left").where("turned is null or turned > day")
+    counts = [F.count(F.lit(1)).alias("cards"), F.count("turned").alias("later_fraud_cards")]
+    by_day = uses.select("day", "card_id", "turned").distinct().groupBy("day").agg(*counts)
+    usual = by_day.select("day", (F.col("later_fraud_cards") / F.col("cards")).alias("usual"))
+    return uses.groupBy("merchant", "day").agg(*counts).join(usual, "day").select(
+        "merchant", "day", "cards", "later_fraud_cards",
+        F.try_divide(F.col("later_fraud_cards") / F.col("cards"), "usual").alias("lift"))
+
+
+def recover_misread_messages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Records that were read wrongly for small errors in writing, repaired and scored anew; missed alerts are published."""
+    out_dir = out_dir or new_job_dir(spark, "recovered")
+    repaired = repair.repair_messages(msg.decode(raw_records(spark, base_dir), keep=["record_id"]))
+    repaired.write.parquet(f"{out_dir}/rows")
+    rows = spark.read.parquet(f"{out_dir}/rows")
+    al.encode_alerts(rows.where("missed_alert").withColumn("ingest_ts", F.current_timestamp())).write.text(f"{out_dir}/alerts")
+    return rows
+
+
+def audit_sample_to_label_queue(spark: SparkSession, base_dir: str, per_day: int = 20, seed: int = 1,
+                                now: datetime | str | None = REPORT_CLOCK, queue_dir: str | None = None) -> DataFrame:
+    """Queue ``per_day`` transactions of each day that raised no alert, drawn at random, so that labels cover them too.
+
+    ``weight`` tells how many eligible transactions each drawn one stands for.
+    """
+    queue_dir = queue_dir or new_job_dir(spark, "audit_queue")
+    rows = latest_scored_rows(spark, base_dir).where("score < 1.0 and ts is not null").join(
+        latest_verdicts(spark, base_dir).select("transaction_id"), "transaction_id", "left_anti").withColumn("day", utc_date("ts"))
+    # The smallest of random numbers are drawn, first within parts of a day, so that no task ranks all of a busy one.
+    draw = F.xxhash64(F.lit(seed), "transaction_id")
+    ranked = rows.withColumn("_draw", draw).withColumn("_part", F.pmod("_draw", F.lit(64)))
+    for keys in (["day", "_part"], ["day"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("_draw", "transaction_id"))
+        ranked = ranked.withColumn("_place", place).where(F.col("_place") <= per_day)
+    drawn = ranked.groupBy("day").agg(F.count(F.lit(1)).alias("_drawn")).join(
+        rows.groupBy("day").agg(F.count(F.lit(1)).alias("eligible")), "day")
+    ranked.join(drawn, "day").withColumn("weight", F.col("eligible") / F.col("_drawn")).write.parquet(f"{queue_dir}/rows")
+    queued = spark.read.parquet(f"{queue_dir}/rows")
+    fields = lq.extract_alert_fields(al.encode_alerts(queued))
+    lq.label_lines(lq.label_rows(fields, now)).write.mode("append").text(f"{queue_dir}/lines")
+    return queued.select("transaction_id", "day", "score", "eligible", "weight")

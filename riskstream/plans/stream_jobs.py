@@ -13,12 +13,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.dedupe import ALERT_KEYS, written_alert_id
 from ..operators.history import history_tables, with_history
+from ..operators.label_queue import valid_alerts
 from ..operators.messages import scored_message
 from ..schemas import LABEL_ROW_COLUMNS, RECORD_SCHEMA, SCORED_COLUMNS
 from ..session import new_job_dir
 from ..sources import versioned
-from ..sources.tables import ALERT_MESSAGES, TX_MESSAGES
+from ..sources.tables import ALERT_MESSAGES, RULE_SETS, SCORED_ROWS, TX_MESSAGES, read_table
 from ..sources.topics import ALERT_TOPIC, SCORED_TOPIC, LandedTopic, LinesTopic, read_topic_stream
 from ..streaming import analytics as sa
 from ..streaming import pipelines as sp
@@ -132,6 +134,47 @@ def score_with_history_stream(spark: SparkSession, base_dir: str, max_files_per_
     return spark.read.parquet(f"{root}/scored")
 
 
+def live_rule_rollout(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Score the raw topic by the rule versions in force each broker day, taken up as they are stored."""
+    paths = sp.RunPaths(out_root or new_job_dir(spark, "rule_rollout"))
+    sp.roll_out_rules(spark, raw_topic(base_dir), lambda: read_table(spark, base_dir, RULE_SETS), paths)
+    return spark.read.parquet(paths.output("scored")).drop("batch")
+
+
+def _closing(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream that has nothing to say until a closing time is written to its folder."""
+    schema = "transaction_id string, seen_at timestamp"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
+    return spark.readStream.schema(schema).parquet(folder)
+
+
+def alert_delivery_watch(spark: SparkSession, base_dir: str, delay: str = "1 hour", out_root: str | None = None) -> DataFrame:
+    """Alert-level rows that were never published, and published alerts without such a row, from both streams to their end.
+
+    What is stored by now comes as one batch, so that nothing in it is too late
+    whatever its order; later batches may be ``delay`` behind. Once both are
+    read, a closing time far ahead lets the watermark pass what still waits for
+    a partner.
+    """
+    root = out_root or new_job_dir(spark, "delivery_watch")
+    stored = read_topic_stream(spark, LandedTopic(base_dir, SCORED_ROWS)).where(
+        "score >= 1.0 and transaction_id is not null").select("transaction_id", F.col("ingest_ts").alias("seen_at"))
+    valid = valid_alerts(read_topic_stream(spark, LandedTopic(base_dir, ALERT_MESSAGES)), keep=["kafka_ts"])
+    published = valid.select(written_alert_id(F.from_json("value", ALERT_KEYS)).alias("transaction_id"),
+                             F.col("kafka_ts").alias("seen_at")).where("transaction_id is not null")
+
+    def drain() -> None:
+        missing = sa.undelivered(stored.unionByName(_closing(spark, f"{root}/closing")),
+                                 published.unionByName(_closing(spark, f"{root}/closing")), delay=delay)
+        sa.run(spark, [sa.write_append(missing.where("transaction_id is not null"), f"{root}/missing", f"{root}/_checkpoints/missing")])
+
+    drain()
+    spark.sql("select cast(null as string) as transaction_id, timestamp'9000-01-01' as seen_at").write.mode("append").parquet(
+        f"{root}/closing")
+    drain()
+    return spark.read.parquet(f"{root}/missing")
+
+
 def console_preview(spark: SparkSession, base_dir: str, rows: int = 5,
                     now: datetime | str | None = REPORT_CLOCK, out_root: str | None = None) -> DataFrame:
     """Print up to ``rows`` untruncated scored rows per micro-batch; the rows

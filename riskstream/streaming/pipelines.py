@@ -10,6 +10,7 @@ pointed at an old output folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.time import utc_date
 from ..operators import alerts as al
 from ..operators import label_queue as lq
 from ..operators import messages as msg
@@ -203,6 +205,39 @@ def score_and_publish(spark: SparkSession, source: KafkaTopic | LandedTopic, pat
     return run_queries(spark, queries, run_seconds)
 
 
+def roll_out_rules(spark: SparkSession, source: KafkaTopic | LandedTopic, rule_sets: Callable[[], DataFrame], paths: RunPaths,
+                   trigger: str | None = AVAILABLE_NOW, run_seconds: float | None = None) -> RunResult:
+    """Score and alert under rule versions that may change while the stream runs.
+
+    ``rule_sets`` is asked for the stored versions at every batch. A record is
+    scored by the version in force when its broker day began. Each batch writes
+    its days' versions down before it scores, so that a repeated batch uses the
+    same ones, and replaces its own output.
+    """
+    parsed = msg.parse_records(read_topic_stream(spark, source), keep=["record_id", "kafka_ts"])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        name = f"batch={batch_id:08d}"
+        rows = batch.withColumn("day", utc_date("kafka_ts")).persist()
+        try:
+            if not _fs_exists(spark, f"{paths.output('rule_choices')}/{name}/_SUCCESS"):
+                sc.rules_by_day(rows.select("day").distinct(), rule_sets()).write.mode("overwrite").parquet(
+                    f"{paths.output('rule_choices')}/{name}")
+            chosen = spark.read.parquet(f"{paths.output('rule_choices')}/{name}")
+            scored = rows.join(F.broadcast(chosen), "day").withColumn("score", sc.score_by_parameters())  # one row a day
+            scored = scored.withColumn("alert", F.col("score") >= F.col("alert_threshold"))
+            scored.select("record_id", "rule_version", "score", "alert").write.mode("overwrite").parquet(
+                f"{paths.output('scored')}/{name}")
+            alerts = scored.where("alert").withColumn("ingest_ts", F.current_timestamp())
+            al.encode_alerts(alerts).write.mode("overwrite").text(f"{paths.output('alerts')}/{name}")
+        finally:
+            rows.unpersist()
+
+    writer = (parsed.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint("rollout"))
+              .queryName(f"rollout_{paths.run_id or 'main'}"))
+    return run_queries(spark, [with_trigger(writer, trigger).start()], run_seconds)
+
+
 def read_scored(spark: SparkSession, paths: RunPaths) -> DataFrame:
     """The scored table a run wrote (through the sink log: committed files only)."""
     df = spark.read.parquet(paths.output("scored"))
