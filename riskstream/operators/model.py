@@ -76,23 +76,35 @@ def heldout_mask(transaction_id: str = "transaction_id"):
 
 @dataclass
 class TrainedModel:
-    model: PipelineModel
+    """A fitted pipeline and its ordered features; or, learned from one class or none, the same probability for all."""
+
+    model: PipelineModel | None
     features: list[str]
+    constant: float | None = None
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save the fitted pipeline and, beside it, the ordered feature list."""
-        self.model.write().overwrite().save(f"{path}/pipeline")
-        spark.createDataFrame([(json.dumps(self.features),)], "features string").coalesce(1).write.mode(
-            "overwrite").json(f"{path}/features")
+        """Save the fitted pipeline, if any, and beside it the ordered feature list."""
+        if self.model:
+            self.model.write().overwrite().save(f"{path}/pipeline")
+        spark.createDataFrame([(json.dumps(self.features), self.constant)], "features string, constant double").coalesce(1).write.mode(
+            "overwrite").option("ignoreNullFields", "false").json(f"{path}/features")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "TrainedModel":
-        features = json.loads(spark.read.json(f"{path}/features").first()["features"])
-        return TrainedModel(PipelineModel.load(f"{path}/pipeline"), features)
+        row = spark.read.schema("features string, constant double").json(f"{path}/features").first()
+        model = PipelineModel.load(f"{path}/pipeline") if row.constant is None else None
+        return TrainedModel(model, json.loads(row.features), row.constant)
 
 
 def train(labelled: DataFrame, seed: int = 7, max_iter: int = 30, max_depth: int = 4) -> TrainedModel:
-    """Fit gradient-boosted trees on ``label`` (1 fraud, 0 legit) and the features."""
+    """Fit gradient-boosted trees on ``label`` (1 fraud, 0 legit) and the features.
+
+    Without both labels there is nothing to tell apart: everything then gets
+    the share of fraud, one more case of either label counted in.
+    """
+    counts = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        return TrainedModel(None, list(FEATURES), (counts.get(1.0, 0) + 1) / (sum(counts.values()) + 2))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
                         seed=seed, stepSize=0.1, subsamplingRate=0.8)
@@ -101,6 +113,8 @@ def train(labelled: DataFrame, seed: int = 7, max_iter: int = 30, max_depth: int
 
 def fraud_probability(model: TrainedModel, rows: DataFrame) -> DataFrame:
     """Add ``fraud_probability`` (probability of the fraud class)."""
+    if model.model is None:
+        return rows.withColumn("fraud_probability", F.lit(model.constant))
     scored = model.model.transform(rows)
     return scored.withColumn("fraud_probability", vector_to_array("probability")[1]).drop(
         "features", "rawPrediction", "probability", "prediction")

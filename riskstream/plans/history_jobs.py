@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.time import MICROS_PER_HOUR, utc_date
 from ..operators import alerts as al
@@ -105,8 +106,9 @@ def write_scored_partitioned_by_date(spark: SparkSession, base_dir: str,
                                      out_path: str | None = None) -> DataFrame:
     """Score the raw records into a table partitioned by event date; read it back."""
     path = out_path or new_job_dir(spark, "scored_by_date")
-    st.write_partitioned_by_date(scored_records(spark, base_dir, now), path)
-    back = spark.read.parquet(path)
+    scored = scored_records(spark, base_dir, now)
+    st.write_partitioned_by_date(scored, path)
+    back = spark.read.schema(T.StructType([*scored.schema.fields, T.StructField("event_date", T.DateType())])).parquet(path)
     return back.select("record_id", *SCORED_COLUMNS, "event_date")
 
 
