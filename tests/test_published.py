@@ -68,3 +68,21 @@ def test_history_is_the_same_however_the_stream_is_cut(spark, sf_small, tmp_path
         assert r.device_frauds == sum(x.device_id == device and x.transaction_id in frauds for x in latest.values() if device is not None)
         assert r.new_device == (None if None in (card, device) else bool(on_card) and device not in {x.device_id for x in on_card})
         assert r.card_avg_amount == (pytest.approx(sum(amounts) / len(amounts)) if amounts else None)
+
+
+def test_one_wrong_clock_makes_no_window_late(spark, tmp_path):
+    def land(rows):  # made-up records
+        values = [(i, f'{{"card_id":"{card}","amount":1,"timestamp":"{ts}"}}', at) for i, card, ts, at in rows]
+        spark.createDataFrame(values, "record_id long, text string, at string").selectExpr(
+            "record_id", "'transactions.raw' as topic", "0 as kafka_partition", "record_id as kafka_offset", "cast(null as binary) as kafka_key",
+            "cast(text as binary) as value", "to_timestamp(at) as kafka_ts").coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/in/tx_messages.parquet")
+
+    def run():
+        return {r.card_id for r in stream_jobs.watermarked_window_counts(spark, f"{tmp_path}/in", out_root=f"{tmp_path}/out").collect()}
+    land([(1, "ahead", "2099-01-01T00:00:00Z", "2025-03-01 10:00:00")])
+    run()
+    land([(2, "right", "2025-03-01T10:05:00Z", "2025-03-01 10:05:01")])
+    run()
+    land([(3, "later", "2025-03-01T12:00:00Z", "2025-03-01 12:00:01")])
+    assert run() == {"ahead", "right"}
