@@ -117,3 +117,14 @@ def test_trailing_window_matches_brute_force(spark):
     for i, k, t, _ in rows:
         prior = [a for j, k2, t2, a in rows if k2 == k and t - timedelta(hours=1) <= t2 < t]
         assert got[i] == (len(prior), float(sum(a for a in prior if a is not None))), i
+
+
+def test_trailing_window_of_a_busy_card(spark):
+    """Many rows of one card within two hours, some at the same instant or exactly one window apart."""
+    rows = spark.range(200_000).select(
+        F.lit("hot").alias("k"), F.timestamp_micros(F.floor(F.col("id") / 2) * F.lit(72_000)).alias("ts"),
+        F.lit(0.25).alias("amount"), "id")
+    got = bh.trailing_window_stats(rows, "k", "ts", "amount", 3600 * 1_000_000)
+    prior = F.least(F.floor(F.col("id") / 2), F.lit(50_000)) * 2
+    assert got.count() == 200_000
+    assert got.where((F.col("prior_count") != prior) | (F.col("prior_sum") != prior * 0.25)).count() == 0
