@@ -48,10 +48,10 @@ def entity_count_tables(base: DataFrame) -> dict[str, DataFrame]:
             for key, aggs in tables.items()}
 
 
-def with_features(rows: DataFrame, count_tables: dict[str, DataFrame]) -> DataFrame:
-    """Add the model's feature columns (nulls become a sentinel value)."""
+def with_row_features(rows: DataFrame) -> DataFrame:
+    """Add the features that a transaction's own fields give (nulls become a sentinel value)."""
     amount = F.col("amount")
-    out = rows.select(
+    return rows.select(
         "*",
         F.when(amount.isNull() | F.isnan(amount), F.lit(MISSING)).otherwise(amount).alias("amount_f"),
         F.when(F.isnan(amount), 1.0).otherwise(0.0).alias("amount_nan"),
@@ -62,6 +62,11 @@ def with_features(rows: DataFrame, count_tables: dict[str, DataFrame]) -> DataFr
                    F.lit(MISSING)).alias("hour"),
         F.coalesce(F.dayofweek(utc_date("ts")).cast("double"), F.lit(MISSING)).alias("weekday"),
     )
+
+
+def with_features(rows: DataFrame, count_tables: dict[str, DataFrame]) -> DataFrame:
+    """Add the model's feature columns: a transaction's own and the counts of its entities."""
+    out = with_row_features(rows)
     for key, table in count_tables.items():
         out = out.join(table, key, "left")
     for _, name, _ in ENTITY_COUNTS:

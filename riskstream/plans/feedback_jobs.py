@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import utc_date
 from ..operators import alerts as al
-from ..operators import erasure, history, repair, summaries, tuning
+from ..operators import backtest, erasure, history, repair, summaries, tuning
 from ..operators import label_queue as lq
 from ..operators import messages as msg
 from ..operators import scoring as sc
@@ -150,3 +150,18 @@ def audit_sample_to_label_queue(spark: SparkSession, base_dir: str, per_day: int
     fields = lq.extract_alert_fields(al.encode_alerts(queued))
     lq.label_lines(lq.label_rows(fields, now)).write.mode("append").text(f"{queue_dir}/lines")
     return queued.select("transaction_id", "day", "score", "eligible", "weight")
+
+
+def weekly_retraining_backtest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What a model retrained every Monday would have said of each stored transaction.
+
+    ``<out_dir>/report`` compares it with the rule score, week by week, on all
+    transactions that got a verdict since.
+    """
+    out_dir = out_dir or new_job_dir(spark, "backtest")
+    stored = latest_scored_rows(spark, base_dir).where("ts is not null")
+    scored = backtest.backtest(stored, read_table(spark, base_dir, VERDICTS), out_dir)
+    labels = latest_verdicts(spark, base_dir).select("transaction_id", (F.col("verdict") == "fraud").cast("int").alias("label"))
+    cases = scored.join(stored.select("transaction_id", "score"), "transaction_id").join(labels, "transaction_id")
+    backtest.auc_by_week(cases, ["fraud_probability", "score"]).write.parquet(f"{out_dir}/report")
+    return scored.select("transaction_id", "week", "training_rows", "fraud_probability")
