@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import MICROS_PER_DAY, timestamp_literal
@@ -166,39 +166,45 @@ def rules_version(rule_sets: DataFrame, version: int) -> Rules:
     return rules_from_row(rows[0])
 
 
-def version_in_force(ts: Column, fallback_ts: Column, versions: list[Rules],
-                     default_version: int = 1) -> Column:
-    """The rule version in force at ``ts`` (latest valid_from at or before it).
+def _validity(rule_sets: DataFrame, default_version: int) -> DataFrame:
+    """Rule sets with the days they are in force on, ``since`` and ``until`` when (microseconds).
+
+    The newest one has the day after its first as its last. The default
+    version stands on no day (null) as well, for moments before all others.
+    """
+    rules = rule_sets.select(F.unix_micros("valid_from").alias("since"), "rule_version", *RULE_PARAMETERS)
+    # One task sorts the versions, not the records; of versions that start together the highest number holds.
+    until = F.lead("since").over(Window.orderBy("since", "rule_version"))
+    dated = rules.where("since is not null").withColumn("until", until).where("until is null or until > since")
+    last = F.coalesce(_day(F.col("until")), _day(F.col("since")) + 1)
+    default = rules.where(F.col("rule_version") == default_version).groupBy("rule_version").agg(
+        F.min(F.struct("since", *RULE_PARAMETERS)).alias("_first"))
+    return dated.select("*", F.explode(F.sequence(_day(F.col("since")), last)).alias("day")).unionByName(
+        default.select("rule_version", *[F.col(f"_first.{p}") for p in RULE_PARAMETERS],
+                       *[F.lit(None).cast("long").alias(c) for c in ("since", "until", "day")]))
+
+
+def _day(micros: Column) -> Column:
+    return F.floor(micros / F.lit(MICROS_PER_DAY))
+
+
+def with_rules_in_force(df: DataFrame, rule_sets: DataFrame, ts: str, fallback_ts: str, default_version: int = 1) -> DataFrame:
+    """Add ``rule_version`` and its parameters: those in force at ``ts`` (latest valid_from at or before it).
 
     When ``ts`` is null or earlier than every version, ``fallback_ts``
-    decides; if that finds none either, ``default_version`` applies.
+    decides; if that finds none either, ``default_version`` applies, with null
+    parameters where it isn't defined. There may be any number of versions:
+    records meet them by day, in a join whose smaller side Spark broadcasts
+    only when it is small.
     """
-    ordered = sorted((v for v in versions if v.valid_from is not None),
-                     key=lambda v: (v.valid_from, v.rule_version))
-
-    def lookup(t: Column) -> Column:
-        expr = F.lit(None).cast("int")
-        for v in ordered:  # later versions override earlier ones
-            expr = F.when(t >= timestamp_literal(v.valid_from), F.lit(v.rule_version)).otherwise(expr)
-        return expr
-
-    return F.coalesce(lookup(ts), lookup(fallback_ts), F.lit(default_version))
-
-
-def score_by_version(df: DataFrame, version_col: Column, versions: list[Rules]) -> dict[str, Column]:
-    """Score columns and alert flag, each rule version's parameters chosen per row."""
-    by_version = {v.rule_version: v for v in versions}
-    out: dict[str, Column] = {}
-    amount, risk = F.col("amount"), F.col("is_high_risk_country")
-    score_expr = None
-    alert_expr = None
-    for ver, rules in by_version.items():
-        parts = score_columns(amount, risk, rules)
-        cond = version_col == F.lit(ver)
-        score_expr = (F.when(cond, parts["score"]) if score_expr is None
-                      else score_expr.when(cond, parts["score"]))
-        a = alert_flag(parts["score"], rules)
-        alert_expr = F.when(cond, a) if alert_expr is None else alert_expr.when(cond, a)
-    out["score"] = score_expr
-    out["alert"] = alert_expr
-    return out
+    ends = rule_sets.agg(F.min(F.unix_micros("valid_from")), F.max(F.unix_micros("valid_from"))).first()
+    first, last = (F.lit(end).cast("long") for end in ends)
+    moment = F.coalesce(*[F.when(F.unix_micros(c) >= first, F.unix_micros(c)) for c in (ts, fallback_ts)])
+    rows = df.withColumn("_at", moment).withColumn("_day", F.least(_day(F.col("_at")), _day(last) + 1))
+    # least() skips nulls, so a record without a moment needs its null day back.
+    rows = rows.withColumn("_day", F.when(F.col("_at").isNotNull(), F.col("_day")))
+    rules = _validity(rule_sets, default_version)
+    holds = F.col("_day").eqNullSafe(F.col("day")) & F.coalesce(
+        (F.col("since") <= F.col("_at")) & (F.col("until").isNull() | (F.col("_at") < F.col("until"))), F.lit(True))
+    return rows.join(rules, holds, "left").select(
+        *df.columns, F.coalesce("rule_version", F.lit(default_version)).alias("rule_version"), *RULE_PARAMETERS)

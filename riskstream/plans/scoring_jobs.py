@@ -88,18 +88,12 @@ def score_custom_rules(spark: SparkSession, base_dir: str, rule_version: int = 3
 
 
 def score_with_rule_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score each record with the rule version in force at its event time.
-
-    The rule table is configuration-sized, so versions become one CASE
-    expression: no join, and the scan stays a single projection.
-    """
-    versions = sc.load_rules(read_table(spark, base_dir, RULE_SETS))
-    p = parsed_records(spark, base_dir, keep=["record_id", "kafka_ts"])
-    version = sc.version_in_force(F.col("ts"), F.col("kafka_ts"), versions)
-    with_version = p.withColumn("rule_version", version)
-    cols = sc.score_by_version(with_version, F.col("rule_version"), versions)
-    return with_version.select("record_id", "rule_version", cols["score"].alias("score"),
-                               cols["alert"].alias("alert"))
+    """Score each record with the rule version in force at its event time."""
+    records = parsed_records(spark, base_dir, keep=["record_id", "kafka_ts"]).select(
+        "record_id", "ts", "kafka_ts", "amount", "is_high_risk_country")
+    ruled = sc.with_rules_in_force(records, read_table(spark, base_dir, RULE_SETS), "ts", "kafka_ts")
+    return ruled.withColumn("score", sc.score_by_parameters()).select(
+        "record_id", "rule_version", "score", (F.col("score") >= F.col("alert_threshold")).alias("alert"))
 
 
 def quarantine_bad_messages(spark: SparkSession, base_dir: str,

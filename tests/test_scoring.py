@@ -1,4 +1,6 @@
-from datetime import datetime, timezone
+import bisect
+import random
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -45,20 +47,40 @@ def test_custom_rules_version_one_equals_defaults(spark, sf_small):
     assert custom.join(default, "record_id").where(F.col("score") != F.col("d")).count() == 0
 
 
+def rule_table(spark, versions):
+    """Rule sets made up for a test: (version, valid_from), told apart by their scale."""
+    return spark.createDataFrame([(v, at, 100.0 * v + i, 1.0, 0.5, 0.4, 700.0, 1.0) for i, (v, at) in enumerate(versions)],
+                                 "rule_version int, valid_from timestamp, " + ", ".join(f"{p} double" for p in sc.RULE_PARAMETERS))
+
+
 def test_version_in_force(spark):
-    v = [sc.Rules(rule_version=1, valid_from=datetime(2024, 12, 1, tzinfo=timezone.utc)),
-         sc.Rules(rule_version=2, valid_from=datetime(2025, 3, 10, tzinfo=timezone.utc)),
-         sc.Rules(rule_version=3, valid_from=datetime(2025, 3, 24, tzinfo=timezone.utc))]
     utc = timezone.utc
+    versions = [(1, datetime(2024, 12, 1, tzinfo=utc)), (2, datetime(2025, 3, 10, tzinfo=utc)), (3, datetime(2025, 3, 24, tzinfo=utc))]
     rows = [(datetime(2025, 3, 9, tzinfo=utc), datetime(2025, 3, 9, tzinfo=utc), 1),
             (datetime(2025, 3, 10, tzinfo=utc), datetime(2025, 3, 1, tzinfo=utc), 2),
             (datetime(2025, 3, 30, tzinfo=utc), datetime(2025, 3, 1, tzinfo=utc), 3),
             (None, datetime(2025, 3, 25, tzinfo=utc), 3),
             (datetime(2020, 1, 1, tzinfo=utc), datetime(2025, 3, 11, tzinfo=utc), 2),
-            (None, datetime(2020, 1, 1, tzinfo=utc), 1)]
+            (None, datetime(2020, 1, 1, tzinfo=utc), 1), (None, None, 1)]
     df = spark.createDataFrame(rows, "ts timestamp, kafka_ts timestamp, want int")
-    got = df.select("want", sc.version_in_force(F.col("ts"), F.col("kafka_ts"), v).alias("got")).collect()
-    assert all(r["want"] == r["got"] for r in got)
+    got = sc.with_rules_in_force(df, rule_table(spark, versions), "ts", "kafka_ts").collect()
+    assert len(got) == len(rows) and all(r["want"] == r["rule_version"] and r["amount_scale"] is not None for r in got)
+    none = sc.with_rules_in_force(df, rule_table(spark, []), "ts", "kafka_ts").collect()
+    assert len(none) == len(rows) and {(r["rule_version"], r["amount_scale"]) for r in none} == {(1, None)}
+
+
+def test_many_versions_in_force(spark):
+    """More than ten thousand versions, many a day, some that start together or never."""
+    start, rng = datetime(2025, 1, 1, tzinfo=timezone.utc), random.Random(9)
+    versions = [(v, start + timedelta(minutes=rng.randrange(50_000))) for v in range(2, 12_000)] + [(1, None), (12_001, None)]
+    moments = [start + timedelta(minutes=rng.randrange(-500, 60_000), seconds=rng.choice([0, 0, 30])) for _ in range(500)]
+    df = spark.createDataFrame([(i, at) for i, at in enumerate(moments)], "id int, ts timestamp")
+    got = sc.with_rules_in_force(df, rule_table(spark, versions), "ts", "ts").collect()
+    dated = sorted((at, v) for v, at in versions if at)
+    assert len(got) == len(moments)
+    for r in got:
+        place = bisect.bisect_right(dated, (moments[r["id"]], 1_000_000))
+        assert r["rule_version"] == (dated[place - 1][1] if place else 1)
 
 
 def test_scored_shape_and_clock(spark, sf_small):
