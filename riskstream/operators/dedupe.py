@@ -122,6 +122,15 @@ def latest_verdicts(verdicts: DataFrame) -> DataFrame:
         "labels")
 
 
+def upsert_place() -> Column:
+    """A hash that is the same for all rows that :func:`upsert_scored` compares.
+
+    Rows without an id are compared whole, so they are spread by their other fields.
+    """
+    return F.when(F.col("transaction_id").isNotNull(), F.xxhash64("transaction_id")).otherwise(
+        F.xxhash64("ts", "user_id", "card_id", "device_id", "ingest_ts"))
+
+
 def upsert_scored(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge newly scored rows into a stored scored table, keyed by transaction id.
 

@@ -14,9 +14,9 @@ from ..operators import dedupe as dd
 from ..operators import messages as msg
 from ..operators import scoring as sc
 from ..operators import storage as st
-from ..schemas import SCORED_COLUMNS
+from ..schemas import SCORED_COLUMNS, SCORED_SCHEMA
 from ..session import new_job_dir
-from ..sources import versioned
+from ..sources import bucketed
 from ..sources.tables import RULE_SETS, SCORED_ROWS, VERDICTS, read_table
 from . import REPORT_CLOCK
 from .scoring_jobs import scored_records
@@ -86,19 +86,20 @@ def alert_diff_between_rule_versions(spark: SparkSession, base_dir: str,
 
 
 def upsert_scored_table(spark: SparkSession, base_dir: str, now: datetime | str | None = REPORT_CLOCK,
-                        table_root: str | None = None) -> DataFrame:
+                        table_root: str | None = None, buckets: int = 32) -> DataFrame:
     """Merge newly scored raw records into the stored table, one row per id.
 
-    The merged table becomes a new committed version of ``table_root``
-    (seeded with the stored table when empty), so readers switch atomically
-    and a re-run over the same input gives the same table.
+    The table at ``table_root`` starts out as the stored one, in ``buckets`` by
+    transaction id. Only buckets with new rows are rewritten, readers switch
+    to them at once, and a re-run over the same input gives the same table.
     """
     root = table_root or new_job_dir(spark, "scored_table")
-    current = versioned.current_path(spark, root)
-    target = spark.read.parquet(current) if current else stored(spark, base_dir)
     updates = scored_records(spark, base_dir, now).select(*SCORED_COLUMNS)
-    written = versioned.write_new_version(dd.upsert_scored(target, updates), root)
-    return spark.read.parquet(written)
+    if bucketed.exists(spark, root):
+        bucketed.merge(updates, root, dd.upsert_place(), dd.upsert_scored)
+    else:
+        bucketed.create(dd.upsert_scored(stored(spark, base_dir), updates), root, dd.upsert_place(), buckets)
+    return bucketed.read(spark, root, SCORED_SCHEMA)
 
 
 def write_scored_partitioned_by_date(spark: SparkSession, base_dir: str,
