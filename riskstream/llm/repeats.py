@@ -1,16 +1,18 @@
-"""Remove passages that an earlier document already has, found by anchoring.
-
-Some bounds between words serve as anchors. Two tests on the hashes of nearby
-words choose them, as two rounds of recompression would choose pairs to join,
-but no text is rewritten. A bound depends on three words to either side and is
-named by their hash, so equal passages have equal bounds except at their edges.
-Bounds near a run of one word are left out; a window without any bound is filed
-under the hash of its own words.
-
-Each window of words is filed under the bound inside it with the least name.
-Bounds that occur in several documents reveal repeats. Where the words around
-a bound agree everywhere, all its windows are settled at once; only where they
-differ, at the edges of repeats, are single windows compared.
+"""Remove passages that an earlier document already has, found by recompression.
+
+Two rounds shorten the sequence of words. Each names runs of one symbol and
+then pairs of neighbours, a left one before a right one, so that every symbol
+of a round stands for one or more of the round before. Names are hashes of what
+they stand for: all tasks give the same names without exchanging a dictionary.
+Whether two neighbours join depends on them alone, so equal passages have equal
+symbols except at their edges.
+
+Each window of words is filed under one symbol of the second round that lies
+inside it with three words to either side: the one with the least name. A
+window without any, which long runs can cause, is filed under the hash of its
+own words. Symbols that occur in several documents reveal repeats. Where the
+words around a symbol agree everywhere, all its windows are settled at once;
+only where they differ, at the edges of repeats, are single windows compared.
 """
 
 from __future__ import annotations
@@ -27,54 +29,82 @@ from ..session import new_job_dir
 from .wordarrays import WHITE_SPACE, Words, alphabet, find_words, pair_hash, run_hashes, slices
 
 WINDOW = 13
-_REACH = 3  # words to either side that a bound depends on
+_REACH = 3  # words to either side that a symbol of the second round depends on
 _LETTERS = alphabet(WHITE_SPACE, fold_case=False)
 _FAR = np.uint64((1 << 64) - 1)
 
 
 class Stretches(NamedTuple):
-    """Runs of neighbouring windows filed under one bound."""
+    """Runs of neighbouring windows filed under one symbol."""
 
     text: np.ndarray
     start: np.ndarray    # first word of the first window, counted over all texts
     count: np.ndarray    # number of windows
-    name: np.ndarray     # of the bound
-    content: np.ndarray  # hash of all words in the windows, and of the bound's place among them
-
-
-def bound_names(h: np.ndarray) -> np.ndarray:
-    """Names of the bounds before each word that are left after two rounds; elsewhere the largest value."""
-    n = len(h)
-    names = np.full(n, _FAR)
-    if n < 2 * _REACH:
-        return names
-    run = h[:-1] == h[1:]
-    # Round one: a word of the left half of all names joins a following one of the right half.
-    joined = ((h[:-1] & np.uint64(1)) == 1) & ((h[1:] & np.uint64(1)) == 0)
-    pairs = pair_hash(h[:-1], h[1:])
-    at = np.arange(_REACH, n - _REACH + 1)
-    before = np.where(joined[at - 2], pairs[at - 2], h[at - 1])
-    after = np.where(joined[np.minimum(at, n - 2)], pairs[np.minimum(at, n - 2)], h[np.minimum(at, n - 1)])
-    # Round two does the same with the symbols of round one.
-    joined_again = ((before & np.uint64(2)) == 2) & ((after & np.uint64(2)) == 0)
-    runs = np.concatenate([[0], np.cumsum(run)])
-    near_run = runs[at + _REACH - 1] > runs[at - _REACH]
-    kept = at[~joined[at - 1] & ~joined_again & ~near_run]
-    names[kept] = run_hashes(h, kept - _REACH, kept + _REACH) >> np.uint64(1)
-    return names
+    name: np.ndarray     # of the symbol, with the words around it
+    content: np.ndarray  # hash of all words in the windows, and of the symbol's place among them
+
+
+class Symbols(NamedTuple):
+    """What a round makes of a sequence of names."""
+
+    name: np.ndarray
+    start: np.ndarray    # first place in the sequence that each symbol stands for
+    single: np.ndarray   # whether it holds no run
+
+
+def compress(names: np.ndarray, bit: int) -> Symbols:
+    """One round: runs of equal names become symbols, then each left one joins a right one that follows.
+
+    ``bit`` of a name decides its side, also that of a run of it.
+    """
+    run = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+    size = np.diff(np.append(run, len(names)))
+    symbol = np.where(size > 1, pair_hash(names[run], size.astype(np.uint64)), names[run])
+    left = (names[run] >> np.uint64(bit)) & np.uint64(1) == 0
+    joins = np.append(left[:-1] & ~left[1:], False)
+    head = np.flatnonzero(~np.append(False, joins[:-1]))
+    other = head + joins[head]  # itself where it stays alone
+    return Symbols(np.where(joins[head], pair_hash(symbol[head], symbol[other]), symbol[head]), run[head],
+                   (size[head] == 1) & (size[other] == 1))
+
+
+def symbol_names(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Name and length in words of the second round's symbol that starts at each word.
+
+    The name is the largest value where none starts, and where the symbol
+    depends on more than ``_REACH`` words to either side: it is part of a run,
+    or a neighbour is longer than two words.
+    """
+    names, length = np.full(len(h), _FAR), np.zeros(len(h), np.int64)
+    if len(h) < WINDOW:
+        return names, length
+    once = compress(h, 0)
+    twice = compress(once.name, 1)
+    bounds = np.append(once.start, len(h))
+    inner = np.arange(1, len(twice.name) - 1)
+    first, after = twice.start[inner], twice.start[inner + 1]
+    start, end = bounds[first], bounds[after]
+    near = (start - bounds[first - 1] < _REACH) & (bounds[after + 1] - end < _REACH)
+    kept = np.flatnonzero(twice.single[inner] & near & (start >= _REACH) & (end + _REACH <= len(h)))
+    start, end = start[kept], end[kept]
+    around = run_hashes(h, start - _REACH, end + _REACH)
+    names[start] = pair_hash(twice.name[inner[kept]], around) >> np.uint64(1)
+    length[start] = end - start
+    return names, length
 
 
 def file_windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each window's first word, the name it is filed under, and that bound's place (-1 without one).
+    """Each window's first word, the name it is filed under, and where that symbol starts (-1 without one).
 
-    A window that holds a run of words may have no bound; it is its own name.
+    A window that holds a run may have no symbol; it is its own name.
     """
     last = np.repeat(words.first[1:], words.counts)
     start = np.flatnonzero(np.arange(len(words.hash)) + WINDOW <= last)
-    names = bound_names(words.hash)
+    names, length = symbol_names(words.hash)
     best, place = np.full(len(start), _FAR), np.full(len(start), -1)
-    for step in range(_REACH, WINDOW - _REACH + 1):
-        name = names[start + step] if step < WINDOW else best
+    for step in range(_REACH, WINDOW - _REACH):
+        inside = np.where(length <= WINDOW - _REACH - step, names, _FAR)
+        name = inside[start + step]
         less = name < best
         best[less], place[less] = name[less], start[less] + step
     bare = np.flatnonzero(place < 0)
@@ -110,7 +140,7 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Single windows of the bounds that are named in ``unsettled``."""
+    """Single windows of the symbols that are named in ``unsettled``."""
     for batch in batches:
         for rows in slices(batch):
             words = find_words(rows["text"], _LETTERS)
