@@ -95,7 +95,7 @@ def upsert_scored_table(spark: SparkSession, base_dir: str, now: datetime | str
     """
     root = table_root or new_job_dir(spark, "scored_table")
     updates = scored_records(spark, base_dir, now).select(*SCORED_COLUMNS)
-    if bucketed.exists(spark, root):
+    if bucketed.has_rows(spark, root):
         bucketed.merge(updates, root, dd.upsert_place(), dd.upsert_scored)
     else:
         bucketed.create(dd.upsert_scored(stored(spark, base_dir), updates), root, dd.upsert_place(), buckets)

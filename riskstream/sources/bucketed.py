@@ -23,8 +23,9 @@ def _manifest(spark: SparkSession, root: str) -> list:
     return spark.read.schema(_MANIFEST).parquet(current).collect() if current else []  # one row a bucket
 
 
-def exists(spark: SparkSession, root: str) -> bool:
-    return versioned.current_path(spark, f"{root}/manifest") is not None
+def has_rows(spark: SparkSession, root: str) -> bool:
+    """Whether there is anything to merge with; a table without rows can be created again."""
+    return bool(_manifest(spark, root))
 
 
 def _read(spark: SparkSession, schema, paths: list[str]) -> DataFrame:
@@ -48,7 +49,9 @@ def merge(updates: DataFrame, root: str, place: Column, combine: Callable[[DataF
     the one the table was created with.
     """
     spark, current = updates.sparkSession, {r.bucket: r for r in _manifest(updates.sparkSession, root)}
-    buckets = next(iter(current.values())).buckets if current else 1
+    if not current:
+        raise ValueError(f"no rows under {root} to merge with; create the table first")
+    buckets = next(iter(current.values())).buckets
     updates = checkpoint_once(updates)
     reached = sorted(r.bucket for r in updates.select(_bucket(place, buckets).alias("bucket")).distinct().collect())
     if reached:

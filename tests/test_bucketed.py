@@ -23,7 +23,8 @@ def rows_of(df):
 
 def test_only_reached_buckets_are_written(spark, tmp_path):
     root, place = f"{tmp_path}/table", dd.upsert_place()
-    assert not bucketed.exists(spark, root) and bucketed.read(spark, root, SCORED_SCHEMA).count() == 0
+    bucketed.create(scored(spark, []), root, place, 16)
+    assert not bucketed.has_rows(spark, root) and bucketed.read(spark, root, SCORED_SCHEMA).count() == 0
     old = scored(spark, [(f"t{i}", 0.1, 1) for i in range(200)] + [(None, 0.1, h) for h in range(5)] * 2)
     bucketed.create(old, root, place, 16)
     assert rows_of(bucketed.read(spark, root, SCORED_SCHEMA)) == rows_of(old)
@@ -32,7 +33,7 @@ def test_only_reached_buckets_are_written(spark, tmp_path):
     reached = bucketed.merge(new, root, place, dd.upsert_scored)
     want = rows_of(dd.upsert_scored(old, new))
     assert rows_of(bucketed.read(spark, root, SCORED_SCHEMA)) == want
-    folders = {int(f.rsplit("=", 1)[1]) for f in glob.glob(f"{root}/data/v=000002/_bucket=*")}
+    folders = {int(f.rsplit("=", 1)[1]) for f in glob.glob(f"{root}/data/v=000003/_bucket=*")}
     assert folders == set(reached) and 0 < len(reached) <= 5
 
     bucketed.merge(new, root, place, dd.upsert_scored)
