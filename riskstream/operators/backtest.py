@@ -43,18 +43,27 @@ def weekly_features(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Features of each transaction from its own fields, earlier transactions, and labels given before its week.
 
     ``transactions`` are stored rows, one per id and with an event time.
+    ``labels`` holds a transaction's own labels, one a week, for :func:`label_by`.
     """
-    past = point_in_time_features(transactions, weekly_labels(verdicts)).drop("ts")
-    rows = with_row_features(transactions).join(past, "transaction_id")
-    return rows.select("transaction_id", monday("ts").alias("week"), "score", *ROW_FEATURES,
+    weekly = weekly_labels(verdicts)
+    past = point_in_time_features(transactions, weekly).drop("ts")
+    # Labels grow with the transactions, so they are shuffled, however small their files are.
+    own = weekly.groupBy("transaction_id").agg(
+        F.collect_list(F.struct("labelled_at", (F.col("verdict") == "fraud").alias("fraud"))).alias("labels")).hint("merge")
+    rows = with_row_features(transactions).join(past, "transaction_id").join(own, "transaction_id", "left")
+    return rows.select("transaction_id", monday("ts").alias("week"), "score", "labels", *ROW_FEATURES,
                        *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in PAST_FEATURES])
 
 
-def _score_week(features: DataFrame, verdicts: DataFrame, week: date, seed: int) -> DataFrame:
+def label_by(week: date) -> Column:
+    """A transaction's label as it stood when the week began: 1 for fraud, 0 for legit, null without one."""
+    given = F.filter("labels", lambda x: x.labelled_at < start_of(F.lit(week)))
+    return F.array_max(given).getField("fraud").cast("double")
+
+
+def _score_week(features: DataFrame, week: date, seed: int) -> DataFrame:
     """The week's rows, scored by a forest grown on earlier transactions with a verdict by then."""
-    known = latest_verdicts(verdicts.where(F.col("labelled_at") < start_of(F.lit(week)))).select(
-        "transaction_id", (F.col("verdict") == "fraud").cast("double").alias("label"))
-    cases = features.where(F.col("week") < F.lit(week)).join(known, "transaction_id")
+    cases = features.where(F.col("week") < F.lit(week)).withColumn("label", label_by(week)).drop("labels").where("label is not null")
     counts = {r.label: r["count"] for r in cases.groupBy("label").count().collect()}
     rows, total = features.where(F.col("week") == F.lit(week)), sum(counts.values())
     if len(counts) < 2:
@@ -84,7 +93,7 @@ def backtest(transactions: DataFrame, verdicts: DataFrame, folder: str, parallel
         return spark.createDataFrame([], SCORED)
 
     def write(week: date) -> None:
-        _score_week(features, verdicts, week, seed).write.parquet(f"{folder}/scored/week={week}")
+        _score_week(features, week, seed).write.parquet(f"{folder}/scored/week={week}")
 
     with ThreadPoolExecutor(parallel) as pool:
         list(pool.map(write, sorted(weeks)))

@@ -57,3 +57,30 @@ def test_area_counts_pairs(spark):
         wins = sum((a > b) + (a == b) / 2 for a in frauds for b in legits)
         assert (r.frauds, r.legits) == (len(frauds), len(legits))
         assert r.auc == (pytest.approx(wins / len(frauds) / len(legits)) if legits else None)
+
+
+def test_labels_are_not_copied_to_every_task(spark, tmp_path):
+    """Transactions and verdicts made up for this test, with fewer verdicts than a broadcast join is planned for."""
+    n, text = F.col("id"), lambda kind: F.sha2(F.concat(F.lit(kind), F.col("id")), 256)
+    start = F.unix_micros(F.lit(CUT)) + n * 300_000_000
+    rows = spark.range(6000).select(
+        text("t").alias("transaction_id"), F.timestamp_micros(start).alias("ts"), text("u").alias("user_id"), text("c").alias("card_id"),
+        (n % 1000).cast("double").alias("amount"), F.lit("EUR").alias("currency"), text("m").alias("merchant"), text("d").alias("device_id"),
+        text("i").alias("ip"), (n % 7 == 0).alias("is_high_risk_country"), F.lit(0.5).alias("base_score"), F.lit(0).alias("high_risk_flag"),
+        F.lit(0).alias("large_amount_flag"), F.lit(0.5).alias("score"), F.timestamp_micros(start).alias("ingest_ts"))
+    rows.write.parquet(f"{tmp_path}/scored_rows.parquet")
+    spark.range(0, 6000, 8).select(
+        text("t").alias("transaction_id"), F.when(n % 3 == 0, "fraud").otherwise("legit").alias("verdict"), F.lit("a").alias("analyst"),
+        F.timestamp_micros(start).alias("labelled_at"), F.lit("r").alias("reason")).write.parquet(f"{tmp_path}/verdicts.parquet")
+    size = sum(f.stat().st_size for f in (tmp_path / "verdicts.parquet").glob("*.parquet"))
+    conf = {"spark.sql.autoBroadcastJoinThreshold": size, "spark.sql.adaptive.enabled": "false",
+            "spark.sql.maxBroadcastTableSize": 1}  # any broadcast fails
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        got = feedback_jobs.weekly_retraining_backtest(spark, str(tmp_path), f"{tmp_path}/out").groupBy("week").agg(
+            F.max("training_rows").alias("n"), F.count("fraud_probability").alias("scored")).orderBy("week").collect()
+    finally:
+        for key in conf:
+            spark.conf.unset(key)
+    assert [tuple(r)[1:] for r in got] == [(0, 0), (252, 2016), (504, 1968)]
